@@ -85,12 +85,19 @@ def daily_active_users(screens: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_users_approx(screens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated daily active users (HyperLogLog++ with relative deviation ``rsd``)."""
+def daily_active_users_approx(screens: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated daily active users from a mergeable HLL sketch per market and day.
+
+    The DataSketches HLL sketch keeps small sets exactly and has a relative
+    error of about 1.04/sqrt(2^lg_k) (0.8% for 14) on large ones, in at most
+    2^lg_k half-bytes per group; daily sketches can be merged into weeks or
+    months with ``hll_union_agg`` without rescanning.
+    """
     return (
         _non_arbitrage(screens)
         .groupBy("market", "base_date")
-        .agg(F.approx_count_distinct(F.coalesce("user_id", "installation_id"), rsd).cast("double").alias("users"))
+        .agg(F.hll_sketch_agg(F.coalesce("user_id", "installation_id"), lg_k).alias("_sketch"))
+        .select("market", "base_date", F.hll_sketch_estimate("_sketch").cast("double").alias("users"))
     )
 
 
