@@ -30,11 +30,16 @@ def test_no_python_rows_or_pairwise_joins(spark, sf001, name):
         assert op not in text, f"{name} plans {op}"
 
 
-def test_window_metrics_scan_views_once_without_expand(spark, sf001):
+def test_window_metrics_avoid_expand_and_wide_playback_rows(spark, sf001):
     text = plan_text(batch.engagement_windows_job(spark, sf001))
     assert "Expand" not in text
-    scans = [line for line in text.splitlines() if line.strip().startswith("(") and "Scan parquet" in line]
-    assert len([s for s in scans if "video_views" in s]) <= 1
+    lines = text.splitlines()
+    blocks = ["\n".join(lines[i : i + 7]) for i, line in enumerate(lines) if line.startswith("(") and "Scan parquet" in line]
+    schemas = [
+        next(x for x in b.splitlines() if x.startswith("ReadSchema")) for b in blocks if "video_views" in b
+    ]
+    assert len(schemas) == 2
+    assert "ReadSchema: struct<user_id:string,entitlement_id:string,base_date:date>" in schemas
     assert "BroadcastHashJoin" in text
 
 

@@ -1,11 +1,10 @@
 """Viewing engagement: enrichment, sign-ups, active days and trailing-window metrics.
 
-The window metrics follow one plan for all windows. Rows are first reduced
-per (user, playback) with one masked partial sum per window and metric, and
-the latest date of the playback; a second aggregate per user adds the
-partials and counts the playbacks whose latest date falls in each window.
-Both aggregates combine map-side, the view table is scanned once, and no
-distinct count (and so no ``Expand``) is needed.
+The window metrics follow one plan for all windows: one masked sum per
+window and metric, aggregated per user so that it combines map-side, and a
+narrow per-(user, playback) aggregate of the latest date for the distinct
+playback counts. No distinct count (and so no ``Expand``) is needed, and no
+wide row per playback is ever shuffled.
 """
 
 from __future__ import annotations
@@ -211,35 +210,49 @@ def window_metrics(values: DataFrame, as_of: dt.date | str | None, spec: WindowS
     either one row per view or already summed per day. Window ``n`` holds
     base_date >= as_of - n with no upper bound. A user without rows in a
     window gets NULL for all of that window's metrics.
+
+    Two aggregates read the values. The per-user masked sums combine map-side
+    down to one row per user before their shuffle. Distinct playbacks come
+    from a narrow (user, playback) aggregate of the latest date, since a
+    playback is in a window exactly when its latest date is. The two per-user
+    results are stacked and merged per user, which keeps the NULL user as
+    its own row.
     """
     cols = value_columns(spec)
-    stage1_aggs = [F.max("base_date").alias("_last")]
-    for n in spec.windows:
-        inside = F.col("base_date") >= window_start(as_of, n)
-        for c in cols:
-            stage1_aggs.append(F.sum(F.when(inside, F.col(c))).alias(f"{c}_{n}"))
-    per_playback = values.groupBy("user_id", "entitlement_id").agg(*stage1_aggs)
-
-    stage2_aggs = []
+    value_cols = {c: F.col(c) for c in cols}
+    day = F.col("base_date")
+    starts = {n: window_start(as_of, n) for n in spec.windows}
+    sums = []
     for n in spec.windows:
-        stage2_aggs.append(
-            F.count(
-                F.when(F.col("entitlement_id").isNotNull() & (F.col("_last") >= window_start(as_of, n)), F.lit(1))
-            ).alias(f"_ent_{n}")
-        )
-        for c in cols:
-            stage2_aggs.append(F.sum(f"{c}_{n}").alias(f"{c}_{n}"))
-    per_user = per_playback.groupBy("user_id").agg(*stage2_aggs)
+        inside = day >= starts[n]
+        sums.extend(F.sum(F.when(inside, v)).alias(f"{c}_{n}") for c, v in value_cols.items())
+    per_user = values.groupBy("user_id").agg(*sums).withColumn("_sums", F.lit(1))
+
+    latest = (
+        values.filter(F.col("entitlement_id").isNotNull())
+        .groupBy("user_id", "entitlement_id")
+        .agg(F.max("base_date").alias("_last"))
+    )
+    playbacks = latest.groupBy("user_id").agg(
+        *[F.count_if(F.col("_last") >= starts[n]).alias(f"_ent_{n}") for n in spec.windows]
+    )
+    merged_cols = [f"{c}_{n}" for n in spec.windows for c in cols] + [f"_ent_{n}" for n in spec.windows]
+    merged = (
+        per_user.unionByName(playbacks, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(*[F.max(c).alias(c) for c in merged_cols], F.max("_sums").alias("_sums"))
+        .filter(F.col("_sums").isNotNull())
+    )
 
     out: list[Column] = [F.col("user_id")]
     for n in spec.windows:
         has_rows = F.coalesce(F.col(f"v_rows_{n}"), F.lit(0)) > 0
-        out.append(F.when(has_rows, F.col(f"_ent_{n}")).alias(f"vv_last_{n}d"))
+        out.append(F.when(has_rows, F.coalesce(F.col(f"_ent_{n}"), F.lit(0))).alias(f"vv_last_{n}d"))
         for name, c in _metric_names(spec, n):
             out.append(F.col(f"{c}_{n}").alias(name))
         out.append((F.col(f"v_pre_{n}") + F.col(f"v_mid_{n}")).alias(f"ads_{n}d"))
         out.append(F.col(f"v_show_{n}").alias(f"vv_show_{n}d"))
-    return per_user.select(*out)
+    return merged.select(*out)
 
 
 def engagement_windows(

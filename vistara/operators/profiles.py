@@ -106,23 +106,29 @@ def audience_sizes(profiles: DataFrame, channels: tuple[str, ...] = AUDIENCE_CHA
 def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Users added, removed, changed or the same between two builds of the profile table.
 
-    Rows are compared as multisets over every column, NULL equal to NULL,
-    with ``exceptAll`` in both directions; a user found in either difference
-    and present in both builds has changed.
+    Rows are compared as multisets over every column, NULL equal to NULL.
+    Both builds are tagged and stacked, each is computed once, and one
+    aggregate over all columns counts every distinct row on each side; a
+    user with any row whose two counts differ has changed. A second, per-user
+    aggregate over those counts gives the row totals.
     """
-    old_counts = old.groupBy("user_id").agg(F.count(F.lit(1)).alias("old_rows"))
-    new_counts = new.groupBy("user_id").agg(F.count(F.lit(1)).alias("new_rows"))
     cols = old.columns
-    differing = (
-        old.exceptAll(new.select(*cols)).select("user_id").union(new.select(*cols).exceptAll(old).select("user_id"))
-    ).distinct().withColumn("_differs", F.lit(True))
-    both = old_counts.join(new_counts, "user_id", "full_outer").join(differing, "user_id", "left")
-    old_rows = F.coalesce(F.col("old_rows"), F.lit(0)).cast("bigint")
-    new_rows = F.coalesce(F.col("new_rows"), F.lit(0)).cast("bigint")
+    side = F.col("_side")
+    tagged = old.select(*cols, F.lit(0).alias("_side")).unionByName(new.select(*cols, F.lit(1).alias("_side")))
+    per_row = tagged.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
+        F.count_if(side == 0).alias("_old"), F.count_if(side == 1).alias("_new")
+    )
+    per_user = per_row.groupBy("user_id").agg(
+        F.sum("_old").alias("old_rows"),
+        F.sum("_new").alias("new_rows"),
+        F.max((F.col("_old") != F.col("_new")).cast("int")).alias("_differs"),
+    )
+    old_rows = F.col("old_rows").cast("bigint")
+    new_rows = F.col("new_rows").cast("bigint")
     status = (
         F.when(old_rows == 0, F.lit("added"))
         .when(new_rows == 0, F.lit("removed"))
-        .when(F.coalesce(F.col("_differs"), F.lit(False)), F.lit("changed"))
+        .when(F.col("_differs") == 1, F.lit("changed"))
         .otherwise(F.lit("same"))
     )
-    return both.select("user_id", status.alias("status"), old_rows.alias("old_rows"), new_rows.alias("new_rows"))
+    return per_user.select("user_id", status.alias("status"), old_rows.alias("old_rows"), new_rows.alias("new_rows"))
