@@ -67,3 +67,14 @@ def test_csv_round_trip_keeps_commas_quotes_and_nulls(spark, scratch):
     assert got[1] == (1, 'Smith, Mr. "Jack"', 3.5, None)
     assert got[2] == (2, "Plain", None, "C")
     assert got[3][1] in ("", None)
+
+
+def test_replayed_micro_batch_does_not_double_rows(spark, scratch):
+    from vistara.streaming.state_tables import batch_writer, read_batches
+
+    write = batch_writer(f"{scratch}/changes")
+    write(spark.createDataFrame([("a", 1)], "k string, v bigint"), 0)
+    write(spark.createDataFrame([("b", 2), ("c", 3)], "k string, v bigint"), 1)
+    write(spark.createDataFrame([("b", 2), ("c", 3)], "k string, v bigint"), 1)
+    got = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/changes", "k string, v bigint, batch_id bigint").collect())
+    assert got == [("a", 1, 0), ("b", 2, 1), ("c", 3, 1)]

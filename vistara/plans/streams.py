@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vistara.operators.catalog import highlight_keys
 from vistara.plans.params import DEFAULT, AudienceParams
 from vistara.plans.workspace import run_folder
-from vistara.sources.sinks import overwrite_partitions
+from vistara.sources.sinks import append_partition_load, read_partition_loads
 from vistara.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from vistara.streaming import jobs
 
@@ -61,15 +61,15 @@ def engagement_windows_stream_job(spark: SparkSession, tables_dir: str, p: Audie
 
 
 def load_video_views(spark: SparkSession, views: DataFrame, target: str) -> DataFrame:
-    """Write view segments partitioned by day; a rerun replaces the days it writes.
+    """Load view segments into a day-partitioned table; a rerun replaces the days it writes.
 
     Range partitioning on (day, user) gives each task a contiguous slice of
     days, so a day becomes few files, and a very large day is split across
     tasks instead of landing in one.
     """
     laid_out = views.repartitionByRange("base_date", "user_id")
-    overwrite_partitions(laid_out, target, ["base_date"])
-    return spark.read.schema(TABLE_SCHEMAS["video_views"]).parquet(target).select(*TABLE_SCHEMAS["video_views"].names)
+    append_partition_load(laid_out, target, "base_date")
+    return read_partition_loads(spark, target, TABLE_SCHEMAS["video_views"], "base_date")
 
 
 def video_views_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,15 +79,15 @@ def video_views_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_screen_views(spark: SparkSession, screens: DataFrame, target: str) -> DataFrame:
-    """Write screen views partitioned by day, each log offset once; a rerun replaces its days.
+    """Load screen views into a day-partitioned table, each log offset once; a rerun replaces its days.
 
     Rows sharing an offset are copies of one ingested row, so they share
     their day: range partitioning on (day, offset) puts copies in one task,
     where they are removed without a second shuffle.
     """
     laid_out = screens.repartitionByRange("base_date", "seq").dropDuplicates(["base_date", "seq"])
-    overwrite_partitions(laid_out, target, ["base_date"])
-    return spark.read.schema(TABLE_SCHEMAS["screen_views"]).parquet(target).select(*TABLE_SCHEMAS["screen_views"].names)
+    append_partition_load(laid_out, target, "base_date")
+    return read_partition_loads(spark, target, TABLE_SCHEMAS["screen_views"], "base_date")
 
 
 def screen_views_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:

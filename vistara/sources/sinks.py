@@ -1,4 +1,10 @@
-"""Table sinks: create-as, drop, partitioned loads and safe snapshot refresh."""
+"""Table sinks: create-as, drop, partitioned loads and safe snapshot refresh.
+
+Sinks only add files. A rerun or a rebuild writes a new version next to the
+old ones, and readers pick the newest complete version, so a failure never
+leaves a table missing or half replaced and nothing written earlier is
+deleted; removing old versions is left to the storage's retention policy.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +13,8 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def create_table_as(df: DataFrame, path: str) -> None:
@@ -19,18 +27,47 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+def new_version_id() -> str:
+    """A version id that sorts by creation time (UTC timestamp, then a random suffix)."""
+    return dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def latest_version_rows(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
+    """Rows of ``df`` whose ``version_col`` is the newest one for their ``keys``.
+
+    The (key, newest version) list has one row per key value, such as one
+    per day, and is broadcast after a size check; filters on the keys and
+    version then prune whole partition folders.
+    """
+    from vistara.operators.joins import bounded_broadcast
+
+    newest = df.groupBy(*keys).agg(F.max(version_col).alias(version_col))
+    return df.join(bounded_broadcast(newest), [*keys, version_col], "left_semi")
+
+
+def append_partition_load(df: DataFrame, path: str, partition_col: str) -> str:
+    """Append ``df`` as a new load under ``<path>/<partition_col>=<value>/load_id=<id>/``.
 
-    Rerunning the same load after a stop replaces the days it wrote instead
-    of adding them twice; partitions it does not hold are left alone.
+    Nothing already at ``path`` is touched. ``read_partition_loads`` serves,
+    for every partition value, only its newest load, so rerunning a load after
+    a stop replaces the partitions it writes instead of adding them twice,
+    and partitions it does not write keep their earlier load.
     """
+    load_id = new_version_id()
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
+        df.withColumn("load_id", F.lit(load_id))
+        .write.mode("append")
+        .partitionBy(partition_col, "load_id")
         .parquet(path)
     )
+    return load_id
+
+
+def read_partition_loads(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
+    """The newest load of every partition written by ``append_partition_load``."""
+    full = T.StructType([f for f in schema.fields] + [T.StructField("load_id", T.StringType())])
+    df = spark.read.schema(full).parquet(path)
+    return latest_version_rows(df, [partition_col], "load_id").select(*schema.names)
 
 
 POINTER_SCHEMA = "version string, path string, published_at timestamp_ntz"
@@ -42,10 +79,11 @@ def publish_snapshot(
     """Rebuild a snapshot table without a window in which it is missing or half written.
 
     The new version is written to its own folder, read back and checked, and
-    only then does the one-row pointer under ``<root>/_current`` move to it.
-    A failed build or check leaves the previous version in force.
+    only then is a pointer row naming it appended under ``<root>/_pointers``.
+    Readers follow the newest pointer, so a failed build or check leaves the
+    previous version in force; no earlier version is removed.
     """
-    version = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    version = new_version_id()
     path = f"{root.rstrip('/')}/version={version}"
     df.write.mode("errorifexists").parquet(path)
     if check is not None:
@@ -53,11 +91,12 @@ def publish_snapshot(
     pointer = spark.createDataFrame(
         [(version, path, dt.datetime.now(dt.UTC).replace(tzinfo=None))], POINTER_SCHEMA
     )
-    pointer.coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_current")
+    pointer.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_pointers")
     return path
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The version of a snapshot table that the pointer names."""
-    path = spark.read.parquet(f"{root.rstrip('/')}/_current").first()["path"]
+    """The version of a snapshot table that the newest pointer names."""
+    pointers = spark.read.schema(POINTER_SCHEMA).parquet(f"{root.rstrip('/')}/_pointers")
+    path = pointers.orderBy(F.col("version").desc()).first()["path"]
     return spark.read.parquet(path)
