@@ -42,7 +42,7 @@ def latest_version_rows(df: DataFrame, keys: Sequence[str], version_col: str) ->
     from vistara.operators.joins import bounded_broadcast
 
     newest = df.groupBy(*keys).agg(F.max(version_col).alias(version_col))
-    return df.join(bounded_broadcast(newest), [*keys, version_col], "left_semi")
+    return df.join(bounded_broadcast(newest), [*keys, version_col], "left_semi").select(*df.columns)
 
 
 def append_partition_load(df: DataFrame, path: str, partition_col: str) -> str:
