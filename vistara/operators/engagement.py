@@ -10,7 +10,6 @@ wide row per playback is ever shuffled.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -261,6 +260,3 @@ def engagement_windows(
     """Per-user trailing-window metrics from ``enrich_views_with_flags`` output."""
     return window_metrics(view_values(enriched_with_flags, spec), as_of, spec)
 
-
-def owner_columns(owners: Sequence[str]) -> list[str]:
-    return [f"vv_{o.lower()}_content" for o in owners]

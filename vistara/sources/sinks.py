@@ -1,4 +1,4 @@
-"""Table sinks: create-as, drop, partitioned loads and safe snapshot refresh.
+"""Table sinks: create-as, partitioned loads and safe snapshot refresh.
 
 Sinks only add files. A rerun or a rebuild writes a new version next to the
 old ones, and readers pick the newest complete version, so a failure never
@@ -22,11 +22,6 @@ def create_table_as(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Remove a catalogue table if present."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def new_version_id() -> str:
     """A version id that sorts by creation time (UTC timestamp, then a random suffix)."""
     return dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
