@@ -183,3 +183,22 @@ def test_profile_changes_compare_rows_as_multisets(spark):
         "u4": ("changed", 2, 1),
         "u5": ("added", 0, 1),
     }
+
+
+def test_hot_user_with_a_third_of_all_messages(spark):
+    # A made-up log where one user sends a third of all messages, many within one hour.
+    rows = []
+    for i in range(600):
+        user = "DE-HOT" if i % 3 == 0 else f"DE-{i}"
+        minute, second = (i // 60) % 60, i % 60
+        rows.append(msg(i, user=user, time=f"2024-09-1{i % 2} 0{i % 3}:{minute:02d}:{second:02d}.000", braze=i % 2 == 0))
+    parsed = parse_consent_messages(table(spark, "consent_log", rows))
+    hist = [r for r in consent_history(parsed).collect() if r["user_id"] == "DE-HOT"]
+    assert len(hist) == 200
+    ordered = sorted(hist, key=lambda r: (r["valid_from"], r["seq"]))
+    for a, b in zip(ordered, ordered[1:]):
+        assert a["valid_to"] == b["valid_from"]
+    assert ordered[-1]["is_current"] and sum(r["is_current"] for r in hist) == 1
+    latest = {r["user_id"]: r for r in latest_consent(parsed, FLOOR, EXCLUDED).collect()}
+    assert latest["DE-HOT"]["braze"] == ordered[-1]["braze"]
+    assert len(latest) == 401

@@ -99,24 +99,26 @@ def consent_history(parsed: DataFrame) -> DataFrame:
     Each message is valid from its ingestion time until the user's next
     message (ordered by time, then log offset). To keep a user with a huge
     history from landing in one task, the successor is found within each
-    (user, day) group, and the last message of a day takes the first time of
-    the user's next active day, found on a per-(user, day) summary that is
-    at most one row per calendar day.
+    (user, hour) group, and the last message of an hour takes the first time
+    of the user's next active hour, found on a per-(user, hour) summary that
+    holds at most 24 rows per user and day.
     """
-    msgs = parsed.filter(F.col("user_id").isNotNull() & F.col("ingestion_time").isNotNull()).dropDuplicates(["seq"])
-    day_w = Window.partitionBy("user_id", "ingestion_date").orderBy("ingestion_time", "seq")
-    within = msgs.withColumn("_next_in_day", F.lead("ingestion_time").over(day_w))
-    days = msgs.groupBy("user_id", "ingestion_date").agg(F.min("ingestion_time").alias("_first"))
-    user_w = Window.partitionBy("user_id").orderBy("ingestion_date")
-    next_day = days.select(
-        "user_id", "ingestion_date", F.lead("_first").over(user_w).alias("_next_day_first")
+    msgs = (
+        parsed.filter(F.col("user_id").isNotNull() & F.col("ingestion_time").isNotNull())
+        .dropDuplicates(["seq"])
+        .withColumn("_hour", F.date_trunc("hour", F.col("ingestion_time")))
     )
-    joined = within.join(next_day, ["user_id", "ingestion_date"], "left")
+    hour_w = Window.partitionBy("user_id", "_hour").orderBy("ingestion_time", "seq")
+    within = msgs.withColumn("_next_in_hour", F.lead("ingestion_time").over(hour_w))
+    hours = msgs.groupBy("user_id", "_hour").agg(F.min("ingestion_time").alias("_first"))
+    user_w = Window.partitionBy("user_id").orderBy("_hour")
+    next_hour = hours.select("user_id", "_hour", F.lead("_first").over(user_w).alias("_next_hour_first"))
+    joined = within.join(next_hour, ["user_id", "_hour"], "left")
     return joined.select(
         "user_id",
         "seq",
         F.col("ingestion_time").alias("valid_from"),
-        F.coalesce("_next_in_day", "_next_day_first").alias("valid_to"),
+        F.coalesce("_next_in_hour", "_next_hour_first").alias("valid_to"),
         *CONSENT_FLAGS,
     ).withColumn("is_current", F.col("valid_to").isNull())
 
