@@ -111,3 +111,19 @@ def test_duration_percentiles_within_one_percent_of_rank(spark, sf001):
         assert r["segments"] == len(values)
         for k, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert _rank_ok(values, r[k], p), (r["device_platform"], k)
+
+
+def test_profile_prefix_and_dates_reach_every_fact_scan(spark, sf001):
+    text = plan_text(batch.user_profile_refresh_job(spark, sf001))
+    lines = text.splitlines()
+    pushed = {}
+    for i, line in enumerate(lines):
+        if line.startswith("(") and "Scan parquet" in line:
+            block = lines[i : i + 7]
+            where = next(x for x in block if x.startswith("Location"))
+            filters = next((x for x in block if x.startswith("PushedFilters")), "")
+            pushed.setdefault(where.rsplit("/", 1)[-1].rstrip("]"), []).append(filters)
+    for table, key in (("video_views.parquet", "user_id"), ("screen_views.parquet", "user_id"),
+                       ("account_created.parquet", "distinct_id"), ("user_factsheet.parquet", "user_id")):
+        assert pushed[table] and all(f"StringStartsWith({key},DE-)" in f for f in pushed[table]), (table, pushed[table])
+    assert all("GreaterThan(base_date,2024-06-30)" in f for f in pushed["video_views.parquet"])
