@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from vistara.operators import identity, sessions
@@ -171,8 +173,9 @@ def test_components_match_union_find_on_a_long_chain(spark):
     assert got == _components_by_union_find(edges)
 
 
-def test_components_match_union_find_on_the_sample(spark, sf001):
-    tracker = read_table(spark, sf001, "tracker_views")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_components_match_union_find_on_the_samples(spark, data_dir, sample):
+    tracker = read_table(spark, f"{data_dir}/{sample}", "tracker_views")
     got = {
         (r["market"], r["user_id"]): (r["component_id"], r["component_users"], r["component_devices"])
         for r in identity.identity_components(tracker).collect()
