@@ -185,3 +185,15 @@ def test_components_match_union_find_on_the_samples(spark, data_dir, sample):
         for r in tracker.filter(F.col("user_id").isNotNull() & F.col("device_id").isNotNull()).collect()
     ]
     assert got == _components_by_union_find(edges)
+
+
+def test_shared_device_month_stays_linear_in_its_users(spark):
+    # A made-up shop device used by 300 logged-in users in one month, plus anonymous events.
+    rows = [tv("DE", f"u{i:03d}", "shop", T(2024, 5, 1 + i % 28)) for i in range(300)]
+    rows += [tv("DE", None, "shop", T(2024, 5, 2)) for _ in range(50)]
+    tracker = table(spark, "tracker_views", rows)
+    pairs = identity.device_user_map(tracker)
+    resolved = identity.resolved_ids_by_month(tracker, pairs)
+    assert resolved.count() == 300
+    r = identity.monthly_users_resolved(tracker, pairs).first()
+    assert (r["users_before"], r["users_after"]) == (301, 300)
