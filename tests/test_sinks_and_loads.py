@@ -78,3 +78,17 @@ def test_replayed_micro_batch_does_not_double_rows(spark, scratch):
     write(spark.createDataFrame([("b", 2), ("c", 3)], "k string, v bigint"), 1)
     got = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/changes", "k string, v bigint, batch_id bigint").collect())
     assert got == [("a", 1, 0), ("b", 2, 1), ("c", 3, 1)]
+
+
+def test_profile_publish_keeps_old_version_when_check_fails(spark, data_dir, scratch):
+    from vistara.plans.batch import publish_user_profiles, user_profile_refresh_job
+
+    sample = f"{data_dir}/sf0.01"
+    root = f"{scratch}/user_profiles"
+    publish_user_profiles(spark, sample, root)
+    current = read_snapshot(spark, root)
+    built = user_profile_refresh_job(spark, sample)
+    assert current.exceptAll(built).count() == 0 and built.exceptAll(current).count() == 0
+    with pytest.raises(ValueError):
+        publish_user_profiles(spark, sample, root, fail_on_repeated_users=True)
+    assert read_snapshot(spark, root).count() == current.count()

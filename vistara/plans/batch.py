@@ -15,6 +15,7 @@ from vistara.operators import audiences, catalog, consent, engagement, identity,
 from vistara.plans.params import DEFAULT, AudienceParams
 from vistara.plans.workspace import shared_root
 from vistara.sources.messages import parse_consent_messages
+from vistara.sources.sinks import publish_snapshot
 from vistara.sources.tables import SOURCE_TABLES, read_table
 
 
@@ -327,3 +328,42 @@ def table_null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_rows_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeated rows in every source table."""
     return quality.duplicate_rows_report({n: _t(spark, tables_dir, n) for n in SOURCE_TABLES})
+
+
+# Scheduled refresh
+
+
+def require_unique_users(profiles_table: DataFrame) -> None:
+    """Fail when the profile table holds a user more than once (users with two e-mail hashes)."""
+    row = profiles.profile_key_check(profiles_table).first()
+    if row["total_rows"] != row["distinct_users"]:
+        raise ValueError(f"profile table is not unique per user: {row['total_rows']} rows, {row['distinct_users']} users")
+
+
+def require_rows(profiles_table: DataFrame) -> None:
+    """Fail when a rebuilt profile table is empty, which means an input was missing."""
+    if profiles_table.isEmpty():
+        raise ValueError("rebuilt profile table is empty")
+
+
+def publish_user_profiles(
+    spark: SparkSession,
+    tables_dir: str,
+    table_root: str,
+    p: AudienceParams = DEFAULT,
+    *,
+    fail_on_repeated_users: bool = False,
+) -> str:
+    """Rebuild the profile table and publish it as the new current version.
+
+    The previous version stays current unless the new one is written, read
+    back and passes its checks: it must not be empty and, when asked, must
+    hold each user once. Returns the path of the published version.
+    """
+
+    def check(table: DataFrame) -> None:
+        require_rows(table)
+        if fail_on_repeated_users:
+            require_unique_users(table)
+
+    return publish_snapshot(spark, user_profile_refresh_job(spark, tables_dir, p), table_root, check=check)
