@@ -197,3 +197,12 @@ def test_shared_device_month_stays_linear_in_its_users(spark):
     assert resolved.count() == 300
     r = identity.monthly_users_resolved(tracker, pairs).first()
     assert (r["users_before"], r["users_after"]) == (301, 300)
+
+
+def test_salted_stitching_equals_plain_stitching(spark, odd):
+    tracker = read_table(spark, odd, "tracker_views")
+    pairs = identity.device_user_map(tracker)
+    plain = identity.stitch_identity(tracker, pairs, hot_device_rows=10**12)
+    salted = identity.stitch_identity(tracker, pairs, hot_device_rows=20, salts=7)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0

@@ -21,3 +21,34 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if dim.count() <= max_rows:
         return F.broadcast(dim)
     return dim
+
+
+def salted_left_join(
+    left: DataFrame, right: DataFrame, keys: list[str], *, hot_rows: int = 1_000_000, salts: int = 64
+) -> DataFrame:
+    """Left equi-join that splits keys holding more than ``hot_rows`` left rows over ``salts`` tasks.
+
+    Hot keys are found with one aggregation of the left side's key columns;
+    their list is bounded by (left rows / ``hot_rows``) and broadcast after a
+    size check. Each left row of a hot key gets a salt from a hash of the
+    row, so a retried task assigns the same salts, and the right rows of hot
+    keys are repeated once per salt. Other keys join with salt 0 exactly as
+    an ordinary left join; NULL keys match nothing.
+    """
+    hot = (
+        left.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > hot_rows)
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+    hot = bounded_broadcast(hot)
+    salted_left = left.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))).otherwise(F.lit(0)),
+    )
+    salted_right = right.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0).cast("bigint")))),
+    )
+    joined = salted_left.drop("_hot").join(salted_right.drop("_hot"), [*keys, "_salt"], "left")
+    return joined.drop("_salt")
