@@ -72,3 +72,20 @@ def test_window_metrics_across_batches(spark, sf001, scratch):
         jobs.streamed_window_metrics(spark, work, DEFAULT.as_of, DEFAULT.windows), oracle_sql("engagement_windows"), sf001
     )
     assert ok, msg
+
+
+def test_compaction_keeps_the_current_state(spark, sf001, scratch):
+    from vistara.streaming.state_tables import compact_changes
+
+    screens = read_table(spark, sf001, "screen_views")
+    source, work = f"{scratch}/landed", f"{scratch}/work"
+    first, second = screens.randomSplit([0.5, 0.5], seed=11)
+    _land_shuffled(first, source, 2, start=1)
+    jobs.track_session_entries(spark, f"{source}/part-*", work, max_files_per_trigger=1)
+    compact_changes(spark, f"{work}/session_first_rows", jobs.SESSION_FIRST_SCHEMA, list(jobs.SESSION_KEY))
+    _land_shuffled(second, source, 2, start=3)
+    jobs.track_session_entries(spark, f"{source}/part-*", work, max_files_per_trigger=1)
+    want = session_entry_screens(screens, "For You")
+    assert sorted(jobs.streamed_entry_screens(spark, work, "For You").collect()) == sorted(want.collect())
+    compact_changes(spark, f"{work}/session_first_rows", jobs.SESSION_FIRST_SCHEMA, list(jobs.SESSION_KEY))
+    assert sorted(jobs.streamed_entry_screens(spark, work, "For You").collect()) == sorted(want.collect())

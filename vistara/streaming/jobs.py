@@ -29,7 +29,7 @@ from vistara.operators.sessions import SESSION_KEY, entry_screen_counts
 from vistara.sources.messages import parse_consent_messages
 from vistara.sources.sinks import publish_snapshot, read_snapshot
 from vistara.sources.tables import TABLE_SCHEMAS
-from vistara.streaming.state_tables import batch_writer, current_rows, read_batches, run_until_caught_up
+from vistara.streaming.state_tables import batch_writer, current_rows, read_batches, read_changes, run_until_caught_up
 
 
 def landed_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -145,7 +145,7 @@ CONSENT_STATE_SCHEMA = T.StructType(
 
 def current_consent_state(spark: SparkSession, work_root: str) -> DataFrame:
     """Current state per user from the change batches."""
-    changes = read_batches(spark, f"{work_root}/consent_state_changes", CONSENT_STATE_SCHEMA)
+    changes = read_changes(spark, f"{work_root}/consent_state_changes", CONSENT_STATE_SCHEMA)
     return current_rows(changes, ["user_id"]).select(*LATEST_CONSENT_COLUMNS)
 
 
@@ -191,7 +191,7 @@ SESSION_FIRST_SCHEMA = (
 
 
 def current_session_first_rows(spark: SparkSession, work_root: str) -> DataFrame:
-    changes = read_batches(spark, f"{work_root}/session_first_rows", SESSION_FIRST_SCHEMA)
+    changes = read_changes(spark, f"{work_root}/session_first_rows", SESSION_FIRST_SCHEMA)
     return current_rows(changes, list(SESSION_KEY))
 
 
@@ -247,7 +247,7 @@ def current_view_partials(spark: SparkSession, work_root: str, spec: WindowSpec
         T.StructField("entitlement_id", T.StringType()),
         T.StructField("base_date", T.DateType()),
     ] + [T.StructField(c, T.LongType()) for c in value_columns(spec)] + [T.StructField("batch_id", T.LongType())]
-    changes = read_batches(spark, f"{work_root}/view_day_partials", T.StructType(fields))
+    changes = read_changes(spark, f"{work_root}/view_day_partials", T.StructType(fields))
     return current_rows(changes, ["user_id", "entitlement_id", "base_date"])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vistara.sources.sinks import latest_version_rows, new_version_id
+from vistara.sources.sinks import latest_version_rows, new_version_id, publish_snapshot, read_snapshot
 
 
 def batch_writer(root: str) -> Callable[[DataFrame, int], None]:
@@ -40,6 +40,38 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return latest_version_rows(df, ["batch_id"], "attempt").drop("attempt")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_changes(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Change rows with their ``batch_id``: the newest compaction, if any, plus the batches after it."""
+    batches = read_batches(spark, root, schema)
+    compacted = f"{root.rstrip('/')}/_compacted"
+    if not _exists(spark, f"{compacted}/_pointers"):
+        return batches
+    base = read_snapshot(spark, compacted)
+    upto = base.agg(F.max("batch_id")).first()[0]
+    newer = batches if upto is None else batches.filter(F.col("batch_id") > upto)
+    return base.select(*batches.columns).unionByName(newer)
+
+
+def compact_changes(spark: SparkSession, root: str, schema, keys: Sequence[str]) -> str:
+    """Fold the change batches into one snapshot of each key's newest row.
+
+    Later reads scan the snapshot and only the batches written after it,
+    so reading the current state stays proportional to the number of keys
+    rather than to the stream's history. The batches themselves are kept.
+    """
+    changes = read_changes(spark, root, schema)
+    values = [c for c in changes.columns if c not in keys]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_s"))
+    flat = newest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
+    return publish_snapshot(spark, flat, f"{root.rstrip('/')}/_compacted")
+
+
 def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row from the newest batch that changed it."""
     values = [c for c in changes.columns if c not in (*keys, "batch_id")]
