@@ -99,14 +99,13 @@ def enrich_views_with_flags(
     """
     genres = bounded_broadcast(asset_genre_flags(asset_genres))
     counts = bounded_broadcast(highlight_key_counts(highlights))
-    by_media = counts.select(F.col("key").alias("_mk"), F.col("copies").alias("_m"))
-    by_epg = counts.select(F.col("key").alias("_ek"), F.col("copies").alias("_n"))
+    by_media, by_epg = counts.alias("_hm"), counts.alias("_he")
     v = views.filter(F.col("base_date") > day_floor(after))
     v = v.join(genres, "asset_id", "left")
-    v = v.join(by_media, v["media_id"] == by_media["_mk"], "left")
-    v = v.join(by_epg, v["epg_id"] == by_epg["_ek"], "left")
-    m = F.coalesce(F.col("_m"), F.lit(0))
-    n = F.coalesce(F.col("_n"), F.lit(0))
+    v = v.join(by_media, v["media_id"] == F.col("_hm.key"), "left")
+    v = v.join(by_epg, v["epg_id"] == F.col("_he.key"), "left")
+    m = F.coalesce(F.col("_hm.copies"), F.lit(0))
+    n = F.coalesce(F.col("_he.copies"), F.lit(0))
     return v.select(
         *VIEW_COLUMNS,
         "genre_list",
