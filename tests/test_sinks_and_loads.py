@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vistara.plans.streams import load_screen_views, load_video_views
 from vistara.sources.csv import read_header_csv, write_header_csv
-from vistara.sources.sinks import create_table_as, publish_snapshot, read_snapshot
+from vistara.sources.sinks import create_table_as, publish_snapshot, read_partition_loads, read_snapshot
 from vistara.sources.tables import read_table
 
 
@@ -34,15 +34,34 @@ def test_failed_check_keeps_the_previous_snapshot(spark, scratch):
     assert read_snapshot(spark, root).count() == 7
 
 
-def test_view_reload_replaces_days_instead_of_doubling(spark, sf001, scratch):
+def test_late_rows_join_their_day_and_a_rerun_doubles_nothing(spark, sf001, scratch):
     views = read_table(spark, sf001, "video_views")
     target = f"{scratch}/video_views"
-    load_video_views(spark, views, target)
-    again = load_video_views(spark, views.filter(F.col("base_date") >= "2024-09-01"), target)
+    late = F.pmod(F.xxhash64("user_id", "entitlement_id"), F.lit(10)) == 0
+    load_video_views(spark, views.filter(~late), target, "monday")
+    load_video_views(spark, views.filter(late), target, "tuesday")
+    again = load_video_views(spark, views.filter(late), target, "tuesday")
     assert again.exceptAll(views).count() == 0
     assert views.exceptAll(again).count() == 0
 
 
+def test_screen_views_loaded_in_two_steps_equal_one_load(spark, sf001, scratch):
+    screens = read_table(spark, sf001, "screen_views")
+    early = F.to_date("ingested_at") <= F.lit("2024-09-08").cast("date")
+    load_screen_views(spark, screens.filter(early), f"{scratch}/steps", "first")
+    steps = load_screen_views(spark, screens, f"{scratch}/steps", "second")
+    once = load_screen_views(spark, screens, f"{scratch}/once")
+    assert steps.count() == once.count() == screens.select("seq").distinct().count()
+    assert steps.exceptAll(once).count() == 0
+
+
+def test_an_uncommitted_load_is_invisible(spark, sf001, scratch):
+    views = read_table(spark, sf001, "video_views").limit(50)
+    load_video_views(spark, views, scratch, "done")
+    views.withColumn("load_id", F.lit("stopped")).write.mode("append").partitionBy("load_id", "base_date").parquet(f"{scratch}/rows")
+    assert read_partition_loads(spark, scratch, views.schema).count() == 50
+
+
 def test_screen_load_keeps_each_offset_once_across_reruns(spark, sf001, scratch):
     screens = read_table(spark, sf001, "screen_views")
     target = f"{scratch}/screen_views"

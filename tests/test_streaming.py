@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.oracle import compare, oracle_sql
 from vistara.operators.catalog import highlight_keys
 from vistara.operators.sessions import session_entry_screens
+from vistara.plans.batch import engagement_windows_job
 from vistara.plans.params import DEFAULT
 from vistara.sources.tables import read_table
 from vistara.streaming import jobs
@@ -68,10 +69,10 @@ def test_window_metrics_across_batches(spark, sf001, scratch):
         DEFAULT.windows,
     )
     jobs.track_view_partials(spark, f"{source}/part-*", work, *args, max_files_per_trigger=1)
-    ok, msg = compare(
-        jobs.streamed_window_metrics(spark, work, DEFAULT.as_of, DEFAULT.windows), oracle_sql("engagement_windows"), sf001
-    )
-    assert ok, msg
+    streamed = jobs.streamed_window_metrics(spark, work, DEFAULT.as_of, DEFAULT.windows)
+    at_once = engagement_windows_job(spark, sf001).select(*streamed.columns)
+    assert at_once.count() > 0
+    assert streamed.exceptAll(at_once).count() == 0 and at_once.exceptAll(streamed).count() == 0
 
 
 def test_compaction_keeps_the_current_state(spark, sf001, scratch):

@@ -41,8 +41,10 @@ def audience_check(viewers: DataFrame, consents: DataFrame, profiles: DataFrame,
 
     Keeps profiles that allow ``channel``; message columns are prefixed
     ``event_`` so the single ``user_id`` is unambiguous. Message user ids are
-    matched as stored, so a space-padded id finds no profile. Distinct rows.
+    matched as stored, so a space-padded id finds no profile. Distinct rows;
+    the log offset is left out, so messages that say the same give one row.
     """
+    consents = consents.drop("seq")
     msg = consents.select(
         "user_id", *[F.col(c).alias(f"event_{c}") for c in consents.columns if c != "user_id"]
     )

@@ -126,3 +126,29 @@ def consent_history(parsed: DataFrame) -> DataFrame:
 def email_hashes(records: DataFrame) -> DataFrame:
     """Distinct (trimmed account id, stored e-mail hash) pairs; hashes are read, never computed."""
     return parse_account_records(records).filter(F.col("email_hash").isNotNull()).distinct()
+
+
+def consent_change_counts(history: DataFrame) -> DataFrame:
+    """Users whose consent changed, per day and flag, from the rows of ``consent_history``.
+
+    A flag changes when it differs from the user's previous message, NULL being
+    a value of its own; a first message changes nothing. The previous message
+    is looked for within the same hour, and for the first of an hour among the last ones
+    of the user's earlier hours, so no task sorts a user's whole history.
+    """
+    flags = F.struct(*CONSENT_FLAGS)
+    order = ["valid_from", "seq"]
+    rows = history.withColumn("_hour", F.date_trunc("hour", "valid_from")).withColumn("_flags", flags)
+    hours = rows.groupBy("user_id", "_hour").agg(F.max_by("_flags", F.struct(*order)).alias("_last"))
+    carried = hours.select(
+        "user_id", "_hour", F.lag("_last").over(Window.partitionBy("user_id").orderBy("_hour")).alias("_carried")
+    )
+    within = F.lag("_flags").over(Window.partitionBy("user_id", "_hour").orderBy(*order))
+    compared = rows.withColumn("_within", within).join(carried, ["user_id", "_hour"])
+    compared = compared.withColumn("_before", F.coalesce("_within", "_carried")).filter(F.col("_before").isNotNull())
+    changed = [F.when(~F.col(f).eqNullSafe(F.col(f"_before.{f}")), F.lit(f)) for f in CONSENT_FLAGS]
+    return (
+        compared.select("user_id", F.to_date("valid_from").alias("change_date"), F.explode(F.array_compact(F.array(*changed))).alias("flag"))
+        .groupBy("change_date", "flag")
+        .agg(F.count_distinct("user_id").alias("users"))
+    )

@@ -65,6 +65,11 @@ def consent_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consent.consent_history(_consent(spark, tables_dir))
 
 
+def consent_change_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose consent changed, per day and flag."""
+    return consent.consent_change_counts(consent_history_job(spark, tables_dir))
+
+
 def consent_bad_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consent messages set aside as unusable, with the reason."""
     log = _t(spark, tables_dir, "consent_log")
@@ -113,13 +118,16 @@ def engagement_windows_job(spark: SparkSession, tables_dir: str, p: AudiencePara
     return engagement.engagement_windows(_enriched_with_flags(spark, tables_dir, p), p.as_of, p.windows)
 
 
-def user_profile_refresh_job(spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT) -> DataFrame:
-    """The 70-column user profile table for the reference date."""
+def user_profile_refresh_job(
+    spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT, screens: DataFrame | None = None
+) -> DataFrame:
+    """The 70-column user profile table for the reference date; ``screens`` replaces the folder's screen views."""
+    screens = _t(spark, tables_dir, "screen_views") if screens is None else screens
     return profiles.user_profiles(
         _t(spark, tables_dir, "user_factsheet"),
         email_hashes_job(spark, tables_dir),
         latest_consent_job(spark, tables_dir, p),
-        active_days_job(spark, tables_dir, p),
+        engagement.active_days(screens, p.as_of, p.active_days_window),
         new_user_flags_job(spark, tables_dir, p),
         engagement_windows_job(spark, tables_dir, p),
         id_prefix=p.id_prefix,

@@ -44,6 +44,7 @@ class AudienceParams:
     bucket_floor: dt.date = dt.date(2022, 12, 31)
     preview_rows: int = 10_000
     describe_columns: tuple[str, ...] = ("total_duration_sec", "started_ads_preroll", "started_ads_midroll")
+    refresh_dates: tuple[dt.date, ...] = (dt.date(2024, 9, 1), dt.date(2024, 9, 8), dt.date(2024, 9, 15))
     previous_as_of: dt.date = dt.date(2024, 9, 8)
 
 

@@ -25,6 +25,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job``."""
-    return f"{shared_root(spark)}/vistara/{job}/{uuid.uuid4().hex}"
+def run_folder(spark: SparkSession, job: str, folder: str | None = None) -> str:
+    """``folder`` if one is given, so that a job goes on where it stopped there, else a new one."""
+    return folder or f"{shared_root(spark)}/vistara/{job}/{uuid.uuid4().hex}"

@@ -42,8 +42,17 @@ ACCOUNT_RECORD = T.StructType(
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one well-formed JSON object and nothing else."""
+    return F.json_object_keys(text).isNotNull() & _only_object(text, T.StructType()).isNotNull()
+
+
+def _only_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that makes up the whole text; NULL if anything else stands beside it.
+
+    Read as an array of one: on its own, text after an object would be ignored.
+    """
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(objects) == 1, objects[0])
 
 
 def parse_consent_messages(log: DataFrame) -> DataFrame:
@@ -53,7 +62,7 @@ def parse_consent_messages(log: DataFrame) -> DataFrame:
     surrounding spaces), ingestion_time (TIMESTAMP_NTZ, NULL when unreadable),
     ingestion_date, device_platform, url and the six flags.
     """
-    msg = F.from_json(F.col("record_content"), CONSENT_MESSAGE)
+    msg = _only_object(F.col("record_content"), CONSENT_MESSAGE)
     parsed = log.select("seq", "record_content", msg.alias("m"))
     return parsed.select(
         "seq",
@@ -69,7 +78,7 @@ def parse_consent_messages(log: DataFrame) -> DataFrame:
 
 def parse_account_records(records: DataFrame) -> DataFrame:
     """Account record versions as (user_id trimmed, email_hash as stored)."""
-    rec = F.from_json(F.col("record_content"), ACCOUNT_RECORD)
+    rec = _only_object(F.col("record_content"), ACCOUNT_RECORD)
     return records.select(rec.alias("r")).select(
         F.trim(F.col("r.account_id")).alias("user_id"),
         F.col("r.account.email_hash").alias("email_hash"),

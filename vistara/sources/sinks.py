@@ -1,7 +1,7 @@
 """Table sinks: create-as, partitioned loads and safe snapshot refresh.
 
 Sinks only add files. A rerun or a rebuild writes a new version next to the
-old ones, and readers pick the newest complete version, so a failure never
+old ones, and readers pick the newest committed one, so a failure never
 leaves a table missing or half replaced and nothing written earlier is
 deleted; removing old versions is left to the storage's retention policy.
 """
@@ -40,29 +40,45 @@ def latest_version_rows(df: DataFrame, keys: Sequence[str], version_col: str) ->
     return df.join(bounded_broadcast(newest), [*keys, version_col], "left_semi").select(*df.columns)
 
 
-def append_partition_load(df: DataFrame, path: str, partition_col: str) -> str:
-    """Append ``df`` as a new load under ``<path>/<partition_col>=<value>/load_id=<id>/``.
+LOAD_SCHEMA = "load_key string, load_id string"
 
-    Nothing already at ``path`` is touched. ``read_partition_loads`` serves,
-    for every partition value, only its newest load, so rerunning a load after
-    a stop replaces the partitions it writes instead of adding them twice,
-    and partitions it does not write keep their earlier load.
+
+def append_partition_load(df: DataFrame, path: str, partition_col: str, load_key: str) -> str:
+    """Add ``df`` to a table partitioned by ``partition_col``, as the load named ``load_key``.
+
+    The rows are written first; the load counts only once a commit row naming
+    it has been appended, so one that stopped half way is never served.
+    Loading again under the same key replaces that load and no other: late
+    rows loaded under a new key join the earlier rows of their day.
     """
     load_id = new_version_id()
-    (
-        df.withColumn("load_id", F.lit(load_id))
-        .write.mode("append")
-        .partitionBy(partition_col, "load_id")
-        .parquet(path)
-    )
+    root = path.rstrip("/")
+    df.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id", partition_col).parquet(f"{root}/rows")
+    commit = df.sparkSession.createDataFrame([(load_key, load_id)], LOAD_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/loads")
     return load_id
 
 
-def read_partition_loads(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
-    """The newest load of every partition written by ``append_partition_load``."""
-    full = T.StructType([f for f in schema.fields] + [T.StructField("load_id", T.StringType())])
-    df = spark.read.schema(full).parquet(path)
-    return latest_version_rows(df, [partition_col], "load_id").select(*schema.names)
+def read_partition_loads(
+    spark: SparkSession, path: str, schema: T.StructType, except_key: str | None = None
+) -> DataFrame:
+    """All rows of the committed loads at ``path``, but for those loaded as ``except_key``; no rows before the first load."""
+    root = path.rstrip("/")
+    if not path_exists(spark, f"{root}/loads/_SUCCESS"):
+        return spark.createDataFrame([], schema)
+    loads = spark.read.schema(LOAD_SCHEMA).parquet(f"{root}/loads")
+    newest = loads.groupBy("load_key").agg(F.max("load_id").alias("load_id"))
+    if except_key is not None:
+        newest = newest.filter(F.col("load_key") != except_key)
+    full = T.StructType([*schema.fields, T.StructField("load_id", T.StringType())])
+    rows = spark.read.schema(full).parquet(f"{root}/rows")
+    return rows.join(newest.select("load_id"), "load_id", "left_semi").select(*schema.names)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
 
 
 POINTER_SCHEMA = "version string, path string, published_at timestamp_ntz"

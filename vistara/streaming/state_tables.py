@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vistara.sources.sinks import latest_version_rows, new_version_id, publish_snapshot, read_snapshot
+from vistara.sources.sinks import latest_version_rows, new_version_id, path_exists, publish_snapshot, read_snapshot
 
 
 def batch_writer(root: str) -> Callable[[DataFrame, int], None]:
@@ -40,17 +40,11 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return latest_version_rows(df, ["batch_id"], "attempt").drop("attempt")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_changes(spark: SparkSession, root: str, schema) -> DataFrame:
     """Change rows with their ``batch_id``: the newest compaction, if any, plus the batches after it."""
     batches = read_batches(spark, root, schema)
     compacted = f"{root.rstrip('/')}/_compacted"
-    if not _exists(spark, f"{compacted}/_pointers"):
+    if not path_exists(spark, f"{compacted}/_pointers"):
         return batches
     base = read_snapshot(spark, compacted)
     upto = base.agg(F.max("batch_id")).first()[0]
