@@ -43,7 +43,7 @@ class Projections:
         """Probability of at least ``count`` collisions."""
         return 1 - sum(comb(self.orders, c) * hit**c * (1 - hit) ** (self.orders - c) for c in range(count))
 
-    @lru_cache(maxsize=8)  # noqa: B019
+    @lru_cache(maxsize=8)
     def lines(self, dimensions: int) -> np.ndarray:
         return np.random.default_rng(dimensions).standard_normal((dimensions, self.orders * (self.bits + 1)))
 

@@ -33,7 +33,8 @@ PERSONAL = re.compile(
 )
 # Every pattern holds one of these; the rest of a text needs no closer look.
 MARK = re.compile("[0-9@]|AKIA")
-WORDS_WITH_DIGITS = re.compile(r"\S*(?:\s[^\s0-9]*[0-9]\S*)*")
+# Words with digits in a row; an IBAN may have a group or two of letters among them.
+WORDS_WITH_DIGITS = re.compile(r"\S*(?:\s(?:[A-Z]{4}\s){0,2}[^\s0-9]*[0-9]\S*)*")
 
 
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
