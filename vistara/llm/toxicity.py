@@ -171,7 +171,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_featur
     logistic regression on single words and word beginnings, is fitted on at
     most ``max_rows`` labelled documents, chosen by a hash of their id, with the
     ``max_features`` features that tell the classes apart best. A document
-    labelled both ways counts as toxic. If only one class is labelled, every text scores
+    or text labelled both ways counts as toxic. If only one class is labelled, every text scores
     that class's share.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -184,7 +184,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_featur
         .limit(max_rows)
     )
     # At most max_rows pairs of numbers: small enough for every executor.
-    rows = stored(docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "labelled")
+    rows = stored(docs.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
     shared = docs.sparkSession.sparkContext.broadcast(trigrams)
     n_toxic, n = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
     if n_toxic in (0, n):
