@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vistara.llm.grouping import comparison_blocks, spanning_links
 from vistara.llm.tables import map_batches, stored, utf8
@@ -44,13 +45,14 @@ def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    """``doc_id``, of whatever type, and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    own = docs.select("doc_id", "text")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         marks = np.array([fingerprint(t, shingle_words) for t in utf8(batch.column("text"))], np.uint64)
         return pa.record_batch([batch.column("doc_id"), pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, fingerprint long")
+    return map_batches(own, run, StructType([own.schema["doc_id"], StructField("fingerprint", LongType())]))
 
 
 def pivot_distances(marks: np.ndarray) -> np.ndarray:
