@@ -22,9 +22,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti")
+    """One document of each group of near duplicates: the one with the smallest id, NULL last.
+
+    Documents are told apart by id and text, so different texts under one id
+    are judged on their own, and of a repeated row one stays.
+    """
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    rows = groups.groupBy(F.col("doc_id").alias("_key"), (F.col("doc_id") == F.col("component_id")).alias("first")).count()
+    keyed = docs.withColumn("_key", key)
+    once = keyed.join(rows.filter("NOT first OR count > 1").select("_key"), "_key", "left_anti")
+    repeated = keyed.join(rows.filter("first AND count > 1").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
