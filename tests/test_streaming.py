@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from tests.oracle import compare, oracle_sql
@@ -11,6 +13,7 @@ from vistara.plans.batch import engagement_windows_job
 from vistara.plans.params import DEFAULT
 from vistara.sources.tables import read_table
 from vistara.streaming import jobs
+from vistara.streaming.state_tables import compact_changes
 
 
 def _land_shuffled(df, folder: str, parts: int, start: int = 1) -> None:
@@ -69,24 +72,26 @@ def test_window_metrics_across_batches(spark, sf001, scratch):
         DEFAULT.windows,
     )
     jobs.track_view_partials(spark, f"{source}/part-*", work, *args, max_files_per_trigger=1)
+    at_once = sorted(map(str, engagement_windows_job(spark, sf001).collect()))
+    assert at_once
     streamed = jobs.streamed_window_metrics(spark, work, DEFAULT.as_of, DEFAULT.windows)
-    at_once = engagement_windows_job(spark, sf001).select(*streamed.columns)
-    assert at_once.count() > 0
-    assert streamed.exceptAll(at_once).count() == 0 and at_once.exceptAll(streamed).count() == 0
+    assert sorted(map(str, streamed.collect())) == at_once
+    merge = partial(jobs.daily_view_partials, spec=DEFAULT.windows)
+    compact_changes(spark, f"{work}/view_day_partials", jobs.view_partials_schema(DEFAULT.windows), merge)
+    compacted = jobs.streamed_window_metrics(spark, work, DEFAULT.as_of, DEFAULT.windows)
+    assert sorted(map(str, compacted.collect())) == at_once
 
 
 def test_compaction_keeps_the_current_state(spark, sf001, scratch):
-    from vistara.streaming.state_tables import compact_changes
-
     screens = read_table(spark, sf001, "screen_views")
     source, work = f"{scratch}/landed", f"{scratch}/work"
     first, second = screens.randomSplit([0.5, 0.5], seed=11)
     _land_shuffled(first, source, 2, start=1)
     jobs.track_session_entries(spark, f"{source}/part-*", work, max_files_per_trigger=1)
-    compact_changes(spark, f"{work}/session_first_rows", jobs.SESSION_FIRST_SCHEMA, list(jobs.SESSION_KEY))
+    compact_changes(spark, f"{work}/session_first_rows", jobs.SESSION_FIRST_SCHEMA, jobs.session_firsts)
     _land_shuffled(second, source, 2, start=3)
     jobs.track_session_entries(spark, f"{source}/part-*", work, max_files_per_trigger=1)
     want = session_entry_screens(screens, "For You")
     assert sorted(jobs.streamed_entry_screens(spark, work, "For You").collect()) == sorted(want.collect())
-    compact_changes(spark, f"{work}/session_first_rows", jobs.SESSION_FIRST_SCHEMA, list(jobs.SESSION_KEY))
+    compact_changes(spark, f"{work}/session_first_rows", jobs.SESSION_FIRST_SCHEMA, jobs.session_firsts)
     assert sorted(jobs.streamed_entry_screens(spark, work, "For You").collect()) == sorted(want.collect())

@@ -27,9 +27,9 @@ from vistara.operators.engagement import (
 )
 from vistara.operators.sessions import SESSION_KEY, entry_screen_counts
 from vistara.sources.messages import parse_consent_messages
-from vistara.sources.sinks import publish_snapshot, read_snapshot
+from vistara.sources.sinks import path_exists, read_snapshot
 from vistara.sources.tables import TABLE_SCHEMAS
-from vistara.streaming.state_tables import batch_writer, current_rows, read_batches, read_changes, run_until_caught_up
+from vistara.streaming.state_tables import batch_writer, compact_changes, read_batches, read_changes, run_until_caught_up
 
 
 def landed_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,22 +49,36 @@ def _start(df_writer, work_root: str, name: str, available_now: bool):
 # Consent ingestion
 
 
+def _new_offsets(batch: DataFrame, batch_id: int, roots: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose log offset no earlier batch stored under ``roots``, each offset once."""
+    rows = batch.dropDuplicates(["seq"])
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    for root in roots:
+        if path_exists(batch.sparkSession, root):
+            stored = batch.sparkSession.read.schema("seq bigint, batch_id bigint").parquet(root)
+            stored = stored.filter((F.col("batch_id") < batch_id) & (F.col("seq").between(low, high) | F.col("seq").isNull()))
+            stored = stored.select(F.col("seq").alias("_stored"))
+            rows = rows.join(stored, F.col("seq").eqNullSafe(F.col("_stored")), "left_anti")
+    return rows
+
+
 def ingest_consent_log(
     spark: SparkSession, source: str, work_root: str, *, available_now: bool = True, max_files_per_trigger: int | None = None
 ):
     """Stream the consent log into a typed table and a quarantine table, each log offset once.
 
-    Re-delivered messages share their log offset and are dropped by a
-    streaming de-duplication on it, whose state lives in the checkpoint.
+    Re-delivered messages share their log offset. Each batch leaves out the
+    offsets that earlier batches stored, looked up in its own range of offsets.
     """
-    stream = landed_stream(spark, source, "consent_log", max_files_per_trigger).dropDuplicates(["seq"])
+    stream = landed_stream(spark, source, "consent_log", max_files_per_trigger)
     typed_root, bad_root = f"{work_root}/consent_typed", f"{work_root}/consent_quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_consent_messages(batch).persist()
+        new = _new_offsets(batch, batch_id, [typed_root, bad_root]).persist()
+        parsed = parse_consent_messages(new)
         batch_writer(typed_root)(good_consent_messages(parsed), batch_id)
-        batch_writer(bad_root)(bad_consent_messages(batch, parsed), batch_id)
-        parsed.unpersist()
+        batch_writer(bad_root)(bad_consent_messages(new, parsed), batch_id)
+        new.unpersist()
 
     query = _start(stream.writeStream.foreachBatch(write), work_root, "consent_ingest", available_now)
     if available_now:
@@ -98,6 +112,13 @@ def consent_quarantine_table(spark: SparkSession, work_root: str) -> DataFrame:
 # Current consent state
 
 
+def newest_consents(messages: DataFrame) -> DataFrame:
+    """Each user's newest message by ingestion time, ties to the larger log offset."""
+    payload = F.struct(*LATEST_CONSENT_COLUMNS[1:], "ingestion_time", "seq")
+    newest = messages.groupBy("user_id").agg(F.max_by(payload, F.struct("ingestion_time", "seq")).alias("s"))
+    return newest.select("user_id", "s.*")
+
+
 def track_latest_consent(
     spark: SparkSession,
     source: str,
@@ -108,27 +129,22 @@ def track_latest_consent(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Keep each user's newest usable consent message current, then publish the state table.
+    """Keep each user's newest usable consent message current and published.
 
-    The per-user state is a streaming ``max_by`` over (ingestion time, log
-    offset): a late message older than the held one never replaces it, and
-    ties on time go to the larger offset.
+    Every batch is merged into the published table, one row per user. A late
+    message older than the held one never replaces it.
     """
-    parsed = parse_consent_messages(landed_stream(spark, source, "consent_log", max_files_per_trigger))
-    payload = F.struct(*[F.col(c) for c in LATEST_CONSENT_COLUMNS[1:]])
-    state = (
-        usable_messages(parsed, after, exclude_url)
-        .groupBy("user_id")
-        .agg(F.max_by(payload, F.struct("ingestion_time", "seq")).alias("s"))
-        .select("user_id", *[F.col(f"s.{c}").alias(c) for c in LATEST_CONSENT_COLUMNS[1:]])
-    )
     changes = f"{work_root}/consent_state_changes"
-    query = _start(
-        state.writeStream.outputMode("update").foreachBatch(batch_writer(changes)), work_root, "consent_state", available_now
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        usable = usable_messages(parse_consent_messages(batch), after, exclude_url)
+        batch_writer(changes)(newest_consents(usable), batch_id)
+        compact_changes(batch.sparkSession, changes, CONSENT_STATE_SCHEMA, newest_consents)
+
+    stream = landed_stream(spark, source, "consent_log", max_files_per_trigger)
+    query = _start(stream.writeStream.foreachBatch(write), work_root, "consent_state", available_now)
     if available_now:
         run_until_caught_up(query)
-        publish_snapshot(spark, current_consent_state(spark, work_root), f"{work_root}/consent_current")
     return query
 
 
@@ -138,61 +154,52 @@ CONSENT_STATE_SCHEMA = T.StructType(
     + [
         T.StructField("ingestion_date", T.DateType()),
         T.StructField("device_platform", T.StringType()),
+        T.StructField("ingestion_time", T.TimestampNTZType()),
+        T.StructField("seq", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def current_consent_state(spark: SparkSession, work_root: str) -> DataFrame:
-    """Current state per user from the change batches."""
-    changes = read_changes(spark, f"{work_root}/consent_state_changes", CONSENT_STATE_SCHEMA)
-    return current_rows(changes, ["user_id"]).select(*LATEST_CONSENT_COLUMNS)
-
-
 def published_consent_state(spark: SparkSession, work_root: str) -> DataFrame:
-    return read_snapshot(spark, f"{work_root}/consent_current")
+    """The current state per user, as of the last finished batch."""
+    return read_snapshot(spark, f"{work_root}/consent_state_changes/_compacted").select(*LATEST_CONSENT_COLUMNS)
 
 
 # Session entry screens
 
 
+def session_firsts(screens: DataFrame) -> DataFrame:
+    """Each session's first row by ingestion time, ties to the smaller log offset; repeated rows change nothing."""
+    payload = F.struct("base_date", "screen_name", "market", "ingested_at", "seq")
+    first = screens.groupBy(*SESSION_KEY).agg(F.min_by(payload, F.struct("ingested_at", "seq")).alias("s"))
+    return first.select(*SESSION_KEY, "s.*")
+
+
 def track_session_entries(
     spark: SparkSession, source: str, work_root: str, *, available_now: bool = True, max_files_per_trigger: int | None = None
 ):
-    """Keep each session's first row current as screen views land, late rows included.
+    """Keep each session's first row current as screen views land, late and repeated rows included."""
+    write_batch = batch_writer(f"{work_root}/session_first_rows")
 
-    Repeated deliveries of a screen view (same log offset) are dropped; a
-    late row with an earlier ingestion time than the held first row
-    replaces it.
-    """
-    screens = landed_stream(spark, source, "screen_views", max_files_per_trigger).dropDuplicates(["seq"])
-    first = screens.groupBy(*SESSION_KEY).agg(
-        F.min_by(F.struct("base_date", "screen_name", "market"), F.struct("ingested_at", "seq")).alias("f")
-    ).select(
-        *SESSION_KEY,
-        F.col("f.base_date").alias("base_date"),
-        F.col("f.screen_name").alias("screen_name"),
-        F.col("f.market").alias("market"),
-    )
-    query = _start(
-        first.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work_root}/session_first_rows")),
-        work_root,
-        "session_entries",
-        available_now,
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(session_firsts(batch), batch_id)
+
+    stream = landed_stream(spark, source, "screen_views", max_files_per_trigger)
+    query = _start(stream.writeStream.foreachBatch(write), work_root, "session_entries", available_now)
     if available_now:
         run_until_caught_up(query)
     return query
 
 
 SESSION_FIRST_SCHEMA = (
-    "installation_id string, session_id string, base_date date, screen_name string, market string, batch_id bigint"
+    "installation_id string, session_id string, base_date date, screen_name string, market string, "
+    "ingested_at timestamp_ntz, seq bigint, batch_id bigint"
 )
 
 
 def current_session_first_rows(spark: SparkSession, work_root: str) -> DataFrame:
-    changes = read_changes(spark, f"{work_root}/session_first_rows", SESSION_FIRST_SCHEMA)
-    return current_rows(changes, list(SESSION_KEY))
+    return session_firsts(read_changes(spark, f"{work_root}/session_first_rows", SESSION_FIRST_SCHEMA))
 
 
 def streamed_entry_screens(spark: SparkSession, work_root: str, screen_name: str) -> DataFrame:
@@ -214,45 +221,36 @@ def track_view_partials(
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    max_lateness_days: int | None = None,
 ):
-    """Keep per-(user, playback, day) sums of the window metrics' values as segments land.
+    """Add up the window metrics' values per (user, playback, day) as segments land, however late.
 
-    The catalogue tables join the stream as static, broadcast dimensions.
-    Windows are applied when the state is read, so one state serves any
-    reference date. With ``max_lateness_days`` a watermark on the view date
-    bounds the state; rows later than that are then ignored.
+    The catalogue tables join each batch as broadcast dimensions. Windows are
+    applied when the sums are read, so one table serves any reference date.
     """
-    views = landed_stream(spark, source, "video_views", max_files_per_trigger)
-    if max_lateness_days is not None:
-        views = views.withColumn("_event_ts", F.col("base_date").cast("timestamp")).withWatermark(
-            "_event_ts", f"{max_lateness_days} days"
-        )
-    enriched = enrich_views_with_flags(views, asset_genres, highlights, after)
-    partials = daily_view_partials(view_values(enriched, spec), spec)
-    query = _start(
-        partials.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work_root}/view_day_partials")),
-        work_root,
-        "view_partials",
-        available_now,
-    )
+    write_batch = batch_writer(f"{work_root}/view_day_partials")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        enriched = enrich_views_with_flags(batch, asset_genres, highlights, after)
+        write_batch(daily_view_partials(view_values(enriched, spec), spec), batch_id)
+
+    stream = landed_stream(spark, source, "video_views", max_files_per_trigger)
+    query = _start(stream.writeStream.foreachBatch(write), work_root, "view_partials", available_now)
     if available_now:
         run_until_caught_up(query)
     return query
 
 
+def view_partials_schema(spec: WindowSpec = WindowSpec()) -> T.StructType:
+    sums = ", ".join(f"{c} bigint" for c in value_columns(spec))
+    return T.StructType.fromDDL(f"user_id string, entitlement_id string, base_date date, {sums}, batch_id bigint")
+
+
 def current_view_partials(spark: SparkSession, work_root: str, spec: WindowSpec = WindowSpec()) -> DataFrame:
-    fields = [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("entitlement_id", T.StringType()),
-        T.StructField("base_date", T.DateType()),
-    ] + [T.StructField(c, T.LongType()) for c in value_columns(spec)] + [T.StructField("batch_id", T.LongType())]
-    changes = read_changes(spark, f"{work_root}/view_day_partials", T.StructType(fields))
-    return current_rows(changes, ["user_id", "entitlement_id", "base_date"])
+    return daily_view_partials(read_changes(spark, f"{work_root}/view_day_partials", view_partials_schema(spec)), spec)
 
 
 def streamed_window_metrics(
     spark: SparkSession, work_root: str, as_of: dt.date | str | None, spec: WindowSpec = WindowSpec()
 ) -> DataFrame:
-    """Trailing-window metrics for ``as_of`` from the streamed per-day state."""
+    """Trailing-window metrics for ``as_of`` from the streamed sums per day."""
     return window_metrics(current_view_partials(spark, work_root, spec), as_of, spec)

@@ -5,13 +5,17 @@ folder for every attempt, and readers take only the newest attempt of each
 batch. Spark re-runs a batch with the same id and the same input after a
 failure, so a replay supersedes the earlier attempt instead of adding rows
 twice, and the checkpointed offsets make a restarted query resume after the
-last committed batch. Nothing written earlier is removed. Aggregations in update mode emit the whole current value of each
-changed key, so the current state of a key is its row from the newest batch.
+last committed batch. Nothing written earlier is removed.
+
+What a query keeps per key is written as increments: each batch is reduced
+to one row per key by a function that also merges such rows, such as a sum or
+the newest row. Merging all batches gives the current state, so the streaming
+state store holds nothing, however long the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vistara.sources.sinks import latest_version_rows, new_version_id, path_exists, publish_snapshot, read_snapshot
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def batch_writer(root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to its own folder under ``root``."""
@@ -52,25 +58,17 @@ def read_changes(spark: SparkSession, root: str, schema) -> DataFrame:
     return base.select(*batches.columns).unionByName(newer)
 
 
-def compact_changes(spark: SparkSession, root: str, schema, keys: Sequence[str]) -> str:
-    """Fold the change batches into one snapshot of each key's newest row.
+def compact_changes(spark: SparkSession, root: str, schema, merge: Merge) -> str:
+    """Merge the change batches into one snapshot with a row per key.
 
     Later reads scan the snapshot and only the batches written after it,
     so reading the current state stays proportional to the number of keys
     rather than to the stream's history. The batches themselves are kept.
     """
     changes = read_changes(spark, root, schema)
-    values = [c for c in changes.columns if c not in keys]
-    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_s"))
-    flat = newest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
-    return publish_snapshot(spark, flat, f"{root.rstrip('/')}/_compacted")
-
-
-def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the newest batch that changed it."""
-    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id"))
-    return changes.groupBy(*keys).agg(latest.alias("_s")).select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
+    upto = changes.agg(F.max("batch_id")).first()[0]
+    merged = merge(changes).withColumn("batch_id", F.lit(upto).cast("bigint"))
+    return publish_snapshot(spark, merged, f"{root.rstrip('/')}/_compacted")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
