@@ -206,3 +206,14 @@ def test_salted_stitching_equals_plain_stitching(spark, odd):
     salted = identity.stitch_identity(tracker, pairs, hot_device_rows=20, salts=7)
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_exact_quartiles_over_many_slices(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, 0.0, float(rng.randint(-50, 50)), rng.gauss(0, 1e6)]), None, rng.randint(0, 2)) for _ in range(3001)]
+    table = spark.createDataFrame(rows, "a double, b int, c bigint")
+    got = {r.column_name: r for r in table_describe(table, ["a", "b", "c"]).collect()}
+    want = table.agg(F.percentile("a", [0.25, 0.5, 0.75]), F.percentile("c", [0.25, 0.5, 0.75])).first()
+    assert [got["a"].q1, got["a"].median, got["a"].q3] == pytest.approx(want[0])
+    assert [got["c"].q1, got["c"].median, got["c"].q3] == want[1]
+    assert (got["b"]["count"], got["b"].q1, got["b"].median) == (0, None, None)

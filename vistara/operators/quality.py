@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DESCRIBE_COLUMNS = ("column_name", "count", "mean", "stddev", "min", "q1", "median", "q3", "max")
@@ -48,14 +48,54 @@ def _describe(table: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
     return wide.select(F.inline(rows)).select(*DESCRIBE_COLUMNS)
 
 
-def table_describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max per numeric column, over the whole table.
+def exact_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact ``q1``, ``median`` and ``q3`` of each column, interpolated linearly at position p·(count−1).
 
-    Quartiles are exact and interpolated linearly at position p·(count−1),
-    as pandas does. All columns are summarised in one scan; the exact
-    percentile keeps one counter per distinct value of a column.
+    The rows of each distinct value are counted and the values sorted into
+    slices, one per task. The totals of the slices tell which of them hold the
+    wanted positions, and only those are searched: no task ever holds all the
+    values of a column. The sorted counts are checkpointed, so every step sees
+    the same slices. Columns without values are left out.
     """
-    return _describe(table, columns, lambda x: F.percentile(x, [0.25, 0.5, 0.75]))
+    value = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    counts = table.select(value.alias("x")).select("x.*").filter("value IS NOT NULL").groupBy("column_name", "value").count()
+    slices = counts.repartitionByRange("column_name", "value").withColumn("slice", F.spark_partition_id()).checkpoint()
+
+    # One row per slice and column, then at most two per quartile and column.
+    column = Window.partitionBy("column_name")
+    totals = slices.groupBy("column_name", "slice").agg(F.sum("count").alias("total"))
+    totals = totals.withColumn("first", F.sum("total").over(column.orderBy("slice")) - F.col("total"))
+    totals = totals.withColumn("all", F.sum("total").over(column))
+    position = F.array(*[(F.col("all") - 1) * p for p in (0.25, 0.5, 0.75)])
+    wanted = totals.select("column_name", "slice", "first", "total", F.posexplode(position).alias("quartile", "position"))
+    below = F.floor("position")
+    above_share = F.col("position") - below
+    ranks = F.array(
+        F.struct(below.alias("rank"), (1 - above_share).alias("share")), F.struct((below + 1).alias("rank"), above_share.alias("share"))
+    )
+    wanted = (
+        wanted.select("column_name", "slice", "first", "total", "quartile", F.explode(ranks).alias("r"))
+        .select("column_name", "slice", "first", "quartile", "r.rank", "r.share", "total")
+        .filter((F.col("share") > 0) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("first") + F.col("total")))
+    )
+    searched = slices.join(F.broadcast(wanted.select("column_name", "slice").distinct()), ["column_name", "slice"])
+    upto = F.sum("count").over(Window.partitionBy("column_name", "slice").orderBy("value"))
+    found = (
+        searched.withColumn("upto", upto)
+        .join(F.broadcast(wanted), ["column_name", "slice"])
+        .filter(F.col("rank") - F.col("first") >= F.col("upto") - F.col("count"))
+        .filter(F.col("rank") - F.col("first") < F.col("upto"))
+    )
+    part = F.col("share") * F.col("value")
+    return found.groupBy("column_name").agg(
+        *[F.sum(F.when(F.col("quartile") == i, part)).alias(q) for i, q in enumerate(("q1", "median", "q3"))]
+    )
+
+
+def table_describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max per numeric column, over the whole table."""
+    moments = _describe(table, columns, lambda x: F.lit(None).cast("array<double>")).drop("q1", "median", "q3")
+    return moments.join(F.broadcast(exact_quartiles(table, columns)), "column_name", "left").select(*DESCRIBE_COLUMNS)
 
 
 def table_describe_approx(table: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:

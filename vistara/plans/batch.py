@@ -320,6 +320,7 @@ def table_preview_job(spark: SparkSession, tables_dir: str, p: AudienceParams =
 
 def table_describe_job(spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT) -> DataFrame:
     """Exact numeric summary of the view table's numeric columns."""
+    shared_root(spark)
     return quality.table_describe(_t(spark, tables_dir, "video_views"), p.describe_columns)
 
 
