@@ -11,7 +11,7 @@ from vistara.operators.consent import (
     latest_consent,
     recent_consents,
 )
-from vistara.operators.profiles import audience_sizes, profile_changes, profile_duplicate_users, user_profiles
+from vistara.operators.profiles import audience_sizes, profile_changes, profile_changes_between, profile_duplicate_users, user_profiles
 from vistara.sources.messages import parse_consent_messages
 from tests.rows import D, T, table
 
@@ -185,6 +185,13 @@ def test_profile_changes_compare_rows_as_multisets(spark):
     }
 
 
+def test_builds_side_by_side_compare_like_separate_tables(spark):
+    schema = "user_id string, x_old bigint, email_hash string, x_new bigint"
+    wide = spark.createDataFrame([("u1", 1, "h", 2), ("u2", None, "h", None), ("u3", 1, "h", 2), ("u3", 2, "h", 1)], schema)
+    got = {r["user_id"]: tuple(r)[1:] for r in profile_changes_between(wide, ["_old", "_new"]).collect()}
+    assert got == {"u1": ("changed", 1, 1), "u2": ("same", 1, 1), "u3": ("same", 2, 2)}
+
+
 def test_hot_user_with_a_third_of_all_messages(spark):
     # A made-up log where one user sends a third of all messages, many within one hour.
     rows = []

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from vistara.operators.audiences import heavy_viewers
 from vistara.operators.catalog import genre_lists, highlight_keys
-from vistara.operators.engagement import WindowSpec, engagement_windows, enrich_views_with_flags
-from tests.rows import D, table, view
+from vistara.operators.engagement import WindowSpec, active_days, engagement_windows, enrich_views_with_flags, new_user_flags
+from tests.rows import D, T, table, view
 
 AS_OF = D(2024, 9, 15)
 FLOOR = D(2024, 6, 30)
@@ -126,3 +126,24 @@ def test_heavy_viewer_window_is_strict(spark):
         table(spark, "video_views", rows), AS_OF, days=7, platform="ott", id_prefix="DE-", min_seconds=14_400
     ).collect()
     assert sorted((r["user_id"], r["duration"]) for r in got) == [("DE-2", 14_400), ("DE-5", 14_400)]
+
+
+def test_two_reference_dates_give_what_each_gives_alone(spark):
+    dates = {"_old": D(2024, 9, 1), "_new": AS_OF}
+    views = [view(user_id=u, entitlement_id=f"E{i}", base_date=D(2024, m, 5 + i)) for i in range(9) for u, m in (("a", 8), ("b", 9), (None, 7))]
+    enriched = enrich_views_with_flags(table(spark, "video_views", views), table(spark, "asset_genres", []), highlight_keys(table(spark, "assets", []), PATTERNS), FLOOR)
+    screens = table(spark, "screen_views", [{"user_id": u, "base_date": D(2024, m, d)} for u, m, d in (("a", 8, 20), ("a", 9, 2), ("a", 9, 2), ("b", 8, 19), ("c", 5, 1))])
+    signups = table(spark, "account_created", [{"distinct_id": u, "created_at": T(2024, m, d)} for u, m, d in (("a", 8, 20), ("b", 9, 2), ("c", 5, 1))])
+    for build in (
+        lambda as_of: engagement_windows(enriched, as_of, WindowSpec()),
+        lambda as_of: active_days(screens, as_of, 14),
+        lambda as_of: new_user_flags(signups, as_of, 14),
+    ):
+        both = {r["user_id"]: r.asDict() for r in build(dates).collect()}
+        for suffix, date in dates.items():
+            alone = {r["user_id"]: r.asDict() for r in build(date).collect()}
+            assert alone.keys() <= both.keys()
+            for user, row in both.items():
+                own = {c.removesuffix(suffix): v for c, v in row.items() if c.endswith(suffix)}
+                expected = alone.get(user, dict.fromkeys(own))
+                assert own == {c: v for c, v in expected.items() if c != "user_id"}

@@ -10,7 +10,10 @@ wide row per playback is ever shuffled.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,25 +55,37 @@ class WindowSpec:
     short_window: int = 14
 
 
-def new_user_flags(signups: DataFrame, as_of: dt.date | str | None, days: int) -> DataFrame:
+Date = dt.date | str | None
+# One reference date, or several: then every result column comes once per date, with that date's key appended to its name.
+Dates = Date | Mapping[str, Date]
+
+
+def _by_suffix(as_of: Dates) -> Mapping[str, Date]:
+    return as_of if isinstance(as_of, Mapping) else {"": as_of}
+
+
+def new_user_flags(signups: DataFrame, as_of: Dates, days: int) -> DataFrame:
     """Users with a sign-up at or after midnight ``days`` days before the reference date.
 
-    The flag is TRUE or the user is absent, never FALSE.
+    The flag is TRUE or the user is absent (NULL when another date has the user), never FALSE.
     """
-    start = window_start(as_of, days).cast("timestamp_ntz")
+    recent = {x: F.col("created_at") >= window_start(d, days).cast("timestamp_ntz") for x, d in _by_suffix(as_of).items()}
     return (
-        signups.filter(F.col("created_at") >= start)
+        signups.filter(reduce(or_, recent.values()))
         .groupBy(F.col("distinct_id").alias("user_id"))
-        .agg(F.lit(True).alias(f"new_user_last_{days}d"))
+        .agg(*[F.max(F.when(inside, True)).alias(f"new_user_last_{days}d{x}") for x, inside in recent.items()])
     )
 
 
-def active_days(screens: DataFrame, as_of: dt.date | str | None, days: int) -> DataFrame:
+def active_days(screens: DataFrame, as_of: Dates, days: int) -> DataFrame:
     """Distinct days with any screen view per user, from ``days`` days before the reference date."""
+    recent = {x: F.col("base_date") >= window_start(d, days) for x, d in _by_suffix(as_of).items()}
     return (
-        screens.filter(F.col("base_date") >= window_start(as_of, days))
+        screens.filter(reduce(or_, recent.values()))
+        .select("user_id", "base_date")
+        .distinct()
         .groupBy("user_id")
-        .agg(F.count_distinct("base_date").alias(f"active_days_last_{days}d"))
+        .agg(*[F.nullif(F.count_if(inside), F.lit(0)).alias(f"active_days_last_{days}d{x}") for x, inside in recent.items()])
     )
 
 
@@ -201,7 +216,7 @@ def engagement_column_names(spec: WindowSpec) -> list[str]:
     return names
 
 
-def window_metrics(values: DataFrame, as_of: dt.date | str | None, spec: WindowSpec) -> DataFrame:
+def window_metrics(values: DataFrame, as_of: Dates, spec: WindowSpec) -> DataFrame:
     """Twelve metrics per user and trailing window from per-row or per-day values.
 
     ``values`` holds user_id, entitlement_id, base_date and the value columns,
@@ -217,13 +232,11 @@ def window_metrics(values: DataFrame, as_of: dt.date | str | None, spec: WindowS
     its own row.
     """
     cols = value_columns(spec)
-    value_cols = {c: F.col(c) for c in cols}
     day = F.col("base_date")
-    starts = {n: window_start(as_of, n) for n in spec.windows}
-    sums = []
-    for n in spec.windows:
-        inside = day >= starts[n]
-        sums.extend(F.sum(F.when(inside, v)).alias(f"{c}_{n}") for c, v in value_cols.items())
+    starts = {(n, x): window_start(d, n) for x, d in _by_suffix(as_of).items() for n in spec.windows}
+    sums = [
+        F.sum(F.when(day >= start, F.col(c))).alias(f"{c}_{n}{x}") for (n, x), start in starts.items() for c in cols
+    ]
     per_user = values.groupBy("user_id").agg(*sums).withColumn("_sums", F.lit(1))
 
     latest = (
@@ -232,9 +245,9 @@ def window_metrics(values: DataFrame, as_of: dt.date | str | None, spec: WindowS
         .agg(F.max("base_date").alias("_last"))
     )
     playbacks = latest.groupBy("user_id").agg(
-        *[F.count_if(F.col("_last") >= starts[n]).alias(f"_ent_{n}") for n in spec.windows]
+        *[F.count_if(F.col("_last") >= start).alias(f"_ent_{n}{x}") for (n, x), start in starts.items()]
     )
-    merged_cols = [f"{c}_{n}" for n in spec.windows for c in cols] + [f"_ent_{n}" for n in spec.windows]
+    merged_cols = [f"{c}_{n}{x}" for n, x in starts for c in (*cols, "_ent")]
     merged = (
         per_user.unionByName(playbacks, allowMissingColumns=True)
         .groupBy("user_id")
@@ -243,18 +256,18 @@ def window_metrics(values: DataFrame, as_of: dt.date | str | None, spec: WindowS
     )
 
     out: list[Column] = [F.col("user_id")]
-    for n in spec.windows:
-        has_rows = F.coalesce(F.col(f"v_rows_{n}"), F.lit(0)) > 0
-        out.append(F.when(has_rows, F.coalesce(F.col(f"_ent_{n}"), F.lit(0))).alias(f"vv_last_{n}d"))
+    for n, x in starts:
+        has_rows = F.coalesce(F.col(f"v_rows_{n}{x}"), F.lit(0)) > 0
+        out.append(F.when(has_rows, F.coalesce(F.col(f"_ent_{n}{x}"), F.lit(0))).alias(f"vv_last_{n}d{x}"))
         for name, c in _metric_names(spec, n):
-            out.append(F.col(f"{c}_{n}").alias(name))
-        out.append((F.col(f"v_pre_{n}") + F.col(f"v_mid_{n}")).alias(f"ads_{n}d"))
-        out.append(F.col(f"v_show_{n}").alias(f"vv_show_{n}d"))
+            out.append(F.col(f"{c}_{n}{x}").alias(f"{name}{x}"))
+        out.append((F.col(f"v_pre_{n}{x}") + F.col(f"v_mid_{n}{x}")).alias(f"ads_{n}d{x}"))
+        out.append(F.col(f"v_show_{n}{x}").alias(f"vv_show_{n}d{x}"))
     return merged.select(*out)
 
 
 def engagement_windows(
-    enriched_with_flags: DataFrame, as_of: dt.date | str | None, spec: WindowSpec = WindowSpec()
+    enriched_with_flags: DataFrame, as_of: Dates, spec: WindowSpec = WindowSpec()
 ) -> DataFrame:
     """Per-user trailing-window metrics from ``enrich_views_with_flags`` output."""
     return window_metrics(view_values(enriched_with_flags, spec), as_of, spec)

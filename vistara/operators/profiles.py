@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,15 +109,34 @@ def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Users added, removed, changed or the same between two builds of the profile table.
 
     Rows are compared as multisets over every column, NULL equal to NULL.
-    Both builds are tagged and stacked, each is computed once, and one
-    aggregate over all columns counts every distinct row on each side; a
+    """
+    builds = old.withColumn("_side", F.lit(0)).unionByName(new.withColumn("_side", F.lit(1)))
+    return _changes(builds)
+
+
+def profile_changes_between(wide: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """As ``profile_changes``, for one table that holds the columns of both builds side by side.
+
+    Columns that depend on the reference date end in one of the two suffixes
+    ``dates``, old and new; the others are the same in both builds. Each row is
+    split in two only after all its joins, so the inputs are read once.
+    """
+    old, _ = dates
+    dated = [c.removesuffix(old) for c in wide.columns if c.endswith(old)]
+    shared = [c for c in wide.columns if not c.endswith(tuple(dates))]
+    sides = [F.struct(F.lit(i).alias("_side"), *[F.col(f"{c}{x}").alias(c) for c in dated]) for i, x in enumerate(dates)]
+    return _changes(wide.select(*shared, F.inline(F.array(*sides))))
+
+
+def _changes(builds: DataFrame) -> DataFrame:
+    """Compare the rows with ``_side`` 0 to those with 1.
+
+    One aggregate over all columns counts every distinct row on each side; a
     user with any row whose two counts differ has changed. A second, per-user
     aggregate over those counts gives the row totals.
     """
-    cols = old.columns
     side = F.col("_side")
-    tagged = old.select(*cols, F.lit(0).alias("_side")).unionByName(new.select(*cols, F.lit(1).alias("_side")))
-    per_row = tagged.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
+    per_row = builds.groupBy(*[F.col(f"`{c}`") for c in builds.columns if c != "_side"]).agg(
         F.count_if(side == 0).alias("_old"), F.count_if(side == 1).alias("_new")
     )
     per_user = per_row.groupBy("user_id").agg(

@@ -7,8 +7,6 @@ on it.
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vistara.operators import audiences, catalog, consent, engagement, identity, profiles, quality, sessions, views
@@ -123,13 +121,19 @@ def user_profile_refresh_job(
 ) -> DataFrame:
     """The 70-column user profile table for the reference date; ``screens`` replaces the folder's screen views."""
     screens = _t(spark, tables_dir, "screen_views") if screens is None else screens
+    return _profiles(spark, tables_dir, p, p.as_of, screens)
+
+
+def _profiles(
+    spark: SparkSession, tables_dir: str, p: AudienceParams, as_of: engagement.Dates, screens: DataFrame
+) -> DataFrame:
     return profiles.user_profiles(
         _t(spark, tables_dir, "user_factsheet"),
         email_hashes_job(spark, tables_dir),
         latest_consent_job(spark, tables_dir, p),
-        engagement.active_days(screens, p.as_of, p.active_days_window),
-        new_user_flags_job(spark, tables_dir, p),
-        engagement_windows_job(spark, tables_dir, p),
+        engagement.active_days(screens, as_of, p.active_days_window),
+        engagement.new_user_flags(_t(spark, tables_dir, "account_created"), as_of, p.new_user_days),
+        engagement.engagement_windows(_enriched_with_flags(spark, tables_dir, p), as_of, p.windows),
         id_prefix=p.id_prefix,
         counting_rule=p.counting_rule,
     )
@@ -152,9 +156,9 @@ def audience_sizes_job(spark: SparkSession, tables_dir: str, p: AudienceParams =
 
 def profile_refresh_diff_job(spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT) -> DataFrame:
     """Users added, removed or changed between the previous and the current profile build."""
-    old = user_profile_refresh_job(spark, tables_dir, dataclasses.replace(p, as_of=p.previous_as_of))
-    new = user_profile_refresh_job(spark, tables_dir, p)
-    return profiles.profile_changes(old, new)
+    dates = {"_old": p.previous_as_of, "_new": p.as_of}
+    both = _profiles(spark, tables_dir, p, dates, _t(spark, tables_dir, "screen_views"))
+    return profiles.profile_changes_between(both, list(dates))
 
 
 # Audiences
