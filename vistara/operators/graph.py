@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
     Alternating large-star / small-star rounds (Kiveris et al., 2014) converge
     in O(log n) rounds. Each round is aggregations and joins on the node key,
     and its edge table is checkpointed to shared storage, so neither the plan
-    nor the driver grows with the graph.
+    nor the driver grows with the graph. Adaptive execution splits the joins at
+    nodes with very many neighbours.
     """
     keys = list(keys)
     edges = edges.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).select(*keys, "a", "b")
@@ -41,25 +42,32 @@ def _is_star_forest(e: DataFrame, keys: list[str]) -> bool:
     return points_at_non_root.union(several).isEmpty()
 
 
+def _with_smallest(e: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_m``, the smallest ``b`` that the row's ``a`` is linked to.
+
+    The hash as a second join key has both sides shuffled for the join itself.
+    Otherwise the minima would stay as their aggregation left them, and then
+    adaptive execution could not split the edges of a hub over several tasks.
+    """
+    smallest = e.groupBy(*keys, "a").agg(F.min("b").alias("_m")).withColumn("_h", F.xxhash64("a"))
+    return e.withColumn("_h", F.xxhash64("a")).join(smallest, [*keys, "a", "_h"]).drop("_h")
+
+
 def _large_star(e: DataFrame, keys: list[str]) -> DataFrame:
     """Link every strictly larger neighbour of a node to the node's smallest neighbour (or itself)."""
     both_ways = e.union(e.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both_ways.groupBy(*keys, "a").agg(F.min("b").alias("_m"))
-    smallest = smallest.select(*keys, "a", F.least("a", "_m").alias("_m"))
     return (
-        both_ways.join(smallest, [*keys, "a"])
+        _with_smallest(both_ways, keys)
         .filter(F.col("b") > F.col("a"))
-        .select(*keys, F.col("b").alias("a"), F.col("_m").alias("b"))
+        .select(*keys, F.col("b").alias("a"), F.least("a", "_m").alias("b"))
         .distinct()
     )
 
 
 def _small_star(e: DataFrame, keys: list[str]) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = e.groupBy(*keys, "a").agg(F.min("b").alias("_m"))
-    moved = (
-        e.join(smallest, [*keys, "a"])
-        .filter(F.col("b") != F.col("_m"))
-        .select(*keys, F.col("b").alias("a"), F.col("_m").alias("b"))
+    return (
+        _with_smallest(e, keys)
+        .select(*keys, F.when(F.col("b") == F.col("_m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("_m").alias("b"))
+        .distinct()
     )
-    return moved.union(smallest.select(*keys, "a", F.col("_m").alias("b"))).distinct()
