@@ -36,10 +36,10 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 def _is_star_forest(e: DataFrame, keys: list[str]) -> bool:
     """True when every node has at most one edge and every edge ends at a node without one."""
-    sources = e.select(*keys, F.col("a").alias("b")).distinct()
-    points_at_non_root = e.join(sources, [*keys, "b"], "left_semi").select(*keys, "a")
-    several = e.groupBy(*keys, "a").count().filter(F.col("count") > 1).select(*keys, "a")
-    return points_at_non_root.union(several).isEmpty()
+    sources = e.groupBy(*keys, "a").agg(F.count(F.lit(1)).alias("_edges"))
+    several = sources.filter(F.col("_edges") > 1).select("a")
+    targets = e.select(*keys, F.col("b").alias("a")).distinct()
+    return several.union(targets.join(sources, [*keys, "a"], "left_semi").select("a")).isEmpty()
 
 
 def _with_smallest(e: DataFrame, keys: list[str]) -> DataFrame:
