@@ -43,6 +43,16 @@ def test_disguised_words_are_restored(spark):
     assert restorer.plain("555-7713") == ["555-7713"]
 
 
+def test_words_disguised_at_their_ends_are_restored(spark):
+    # Plain and disguised words made up for the test.
+    plain = spark.createDataFrame([("an island of green glass and grass in the trash, a tomato class",)], "text string")
+    restorer = toxicity.Restorer(toxicity.trigram_counts(plain))
+    for word, meant in (("!sland", "island"), ("|sland,", "island"), ("+rash", "trash"), ("gla$$", "glass"), ('"+omat0"', "tomato")):
+        assert meant in restorer.plain(word)
+    assert restorer.plain("(island!)") == ["island"]
+    assert "green" in restorer.plain("|green|") and "trash" in restorer.plain("trash$$$")
+
+
 def test_scores_with_one_class_or_no_labels(spark):
     docs = spark.createDataFrame([(1, "a b", 1.0), (2, None, 2.0), (None, "", 3.0)], "doc_id long, text string, score double")
     labels = spark.createDataFrame([(1, 0), (1, None), (None, 1)], "doc_id long, toxic int")

@@ -26,11 +26,15 @@ STANDS_FOR = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c",
 }
 SUBSTITUTION_COST, IGNORED_COST, DROP_COST, REPEAT_COST = 1.0, 8.0, 0.5, 0.2
+# Marks that stand for letters but are common punctuation before or after a word.
+OPENING, CLOSING = "(", "!"
 LETTERS = 27  # a to z, and 0 for anything else
 DISGUISED = re.compile(r"[^\w]|[\d_]|(.)\1\1")
 HAS_LETTER = re.compile(r"[^\W\d_]")
 SPACED = re.compile(r"\s\S(?:\s\S){3,}(?=\s)")
-EDGES = re.compile(r"^[^\w@$]+|[\W_]+$")
+# Marks around a word: those that stand for no letter, and those that may be decoration.
+EDGES = re.compile(r"^[^\w@$!|+€(]+|(?:(?![@$!|+€(])[\W_])+$")
+MARKS_AROUND = re.compile(r"^[^\w@$]+|[\W_]+$")
 BEGINNINGS = (3, 4, 5, 6)
 
 
@@ -81,13 +85,15 @@ class Restorer:
     def options(self, word: str) -> list[list[tuple[str, float]]]:
         """Letters that each character may stand for, with the channel's cost."""
         lattice = []
+        opened = len(word) - len(word.lstrip(OPENING))
+        closed = len(word.rstrip(CLOSING))
         for i, char in enumerate(word):
             if HAS_LETTER.match(char):
                 run = i > 0 and word[i - 1] == char and (word[i - 2 : i - 1] == char or word[i + 1 : i + 2] == char)
                 lattice.append([(char, 0.0), ("", REPEAT_COST)] if run else [(char, 0.0)])
             else:
                 own = [(letter, SUBSTITUTION_COST) for letter in STANDS_FOR.get(char, "")]
-                own.append(("", IGNORED_COST if own else DROP_COST))
+                own.append(("", IGNORED_COST if own and opened <= i < closed else DROP_COST))
                 lattice.append([*own, (" ", 0.0)] if char.isspace() else own)
         return lattice
 
@@ -117,11 +123,19 @@ class Restorer:
         return found
 
     def plain(self, word: str) -> list[str]:
-        """A written word without the marks around it, restored if it looks disguised."""
+        """A written word without the marks around it, restored if it looks disguised.
+
+        Marks at either end that may stand for a letter can also be mere
+        decoration: where the two readings differ, both are returned.
+        """
         core = EDGES.sub("", word)
-        if DISGUISED.search(core) and HAS_LETTER.search(core):
-            return self.restore(core).split()
-        return [core] if core else []
+        found: dict[str, None] = {}
+        for reading in dict.fromkeys([core, MARKS_AROUND.sub("", core)]):
+            if DISGUISED.search(reading) and HAS_LETTER.search(reading):
+                found.update(dict.fromkeys(self.restore(reading).split()))
+            elif reading:
+                found[reading] = None
+        return list(found)
 
 
 class Reader:
