@@ -53,6 +53,16 @@ def test_words_disguised_at_their_ends_are_restored(spark):
     assert "green" in restorer.plain("|green|") and "trash" in restorer.plain("trash$$$")
 
 
+def test_letters_written_apart_are_joined(spark):
+    # Plain and disguised sentences made up for the test.
+    plain = spark.createDataFrame([("the cat ate a little tomato on the mountain, the cat sat",)], "text string")
+    restorer = toxicity.Restorer(toxicity.trigram_counts(plain))
+    for text in ("see t o m a t o.", "see (t o m a t o)", 'see "t 0 m a t o!"', "see t  o \n m a  t o"):
+        assert restorer.words(text) == {"see", "tomato"}
+    assert restorer.words("the c a t, the c a t") == {"the", "cat"}
+    assert restorer.words("1 2 3") >= {"1", "2", "3"}
+
+
 def test_scores_with_one_class_or_no_labels(spark):
     docs = spark.createDataFrame([(1, "a b", 1.0), (2, None, 2.0), (None, "", 3.0)], "doc_id long, text string, score double")
     labels = spark.createDataFrame([(1, 0), (1, None), (None, 1)], "doc_id long, toxic int")

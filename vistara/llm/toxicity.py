@@ -31,7 +31,8 @@ OPENING, CLOSING = "(", "!"
 LETTERS = 27  # a to z, and 0 for anything else
 DISGUISED = re.compile(r"[^\w]|[\d_]|(.)\1\1")
 HAS_LETTER = re.compile(r"[^\W\d_]")
-SPACED = re.compile(r"\s\S(?:\s\S){3,}(?=\s)")
+# Three or more single characters set apart, with any punctuation before the first and after the last.
+SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?:\s+\S){2,}[^\w\s]*(?!\S)")
 # Marks around a word: those that stand for no letter, and those that may be decoration.
 EDGES = re.compile(r"^[^\w@$!|+€(]+|(?:(?![@$!|+€(])[\W_])+$")
 MARKS_AROUND = re.compile(r"^[^\w@$]+|[\W_]+$")
@@ -85,15 +86,15 @@ class Restorer:
     def options(self, word: str) -> list[list[tuple[str, float]]]:
         """Letters that each character may stand for, with the channel's cost."""
         lattice = []
-        opened = len(word) - len(word.lstrip(OPENING))
-        closed = len(word.rstrip(CLOSING))
+        inside = [i for i, char in enumerate(word) if char.isalnum()] or [0]
         for i, char in enumerate(word):
             if HAS_LETTER.match(char):
                 run = i > 0 and word[i - 1] == char and (word[i - 2 : i - 1] == char or word[i + 1 : i + 2] == char)
                 lattice.append([(char, 0.0), ("", REPEAT_COST)] if run else [(char, 0.0)])
             else:
                 own = [(letter, SUBSTITUTION_COST) for letter in STANDS_FOR.get(char, "")]
-                own.append(("", IGNORED_COST if own and opened <= i < closed else DROP_COST))
+                punctuation = (char == OPENING and i < inside[0]) or (char == CLOSING and i > inside[-1])
+                own.append(("", IGNORED_COST if own and not punctuation else DROP_COST))
                 lattice.append([*own, (" ", 0.0)] if char.isspace() else own)
         return lattice
 
@@ -114,13 +115,14 @@ class Restorer:
             paths = reached
         return min((cost + self.costs[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
 
+    def joined(self, apart: re.Match) -> str:
+        """Characters written apart, put together where that makes likelier words; those without any letter also stay as written."""
+        run = " ".join(apart.group().split())
+        return self.restore(run) if HAS_LETTER.search(run) else f"{run} {self.restore(run)}"
+
     def words(self, text: str | None) -> set[str]:
-        """Distinct lower-case words as written, and the words found behind letters written apart."""
-        lower = f" {text or ''} ".lower()
-        found = set(lower.split())
-        for apart in SPACED.finditer(lower):
-            found.update(self.restore(apart.group().strip()).split())
-        return found
+        """Distinct lower-case words as written, with those found behind letters written apart in place of the letters."""
+        return set(SPACED.sub(self.joined, (text or "").lower()).split())
 
     def plain(self, word: str) -> list[str]:
         """A written word without the marks around it, restored if it looks disguised.
