@@ -157,12 +157,37 @@ def test_every_speaker_gets_a_view(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, None, "?"), (1, 600, "ann", "Bye")]
     rows += [(1, None, "bob", "late"), (2, 0, "system", "alone"), (None, 0, "ann", "x")]
     got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
-    assert {(r.conv_id, r.part, r.speaker) for r in got} == {(1, p, s) for p in (-1, 0, 1) for s in ("ann", "bob")}
-    ann = next(r for r in got if r.speaker == "ann" and r.part == 0)
+    assert {(r.conv_id, r.part, r.speaker) for r in got} == {(1, 0, s) for s in ("ann", "bob")}
+    ann = next(r for r in got if r.speaker == "ann")
     assert ann.text == (
         "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi<|end|>\n<|user name=bob|>\n<|end|>\n<|user|>\n?<|end|>\n"
+        "<|assistant|>\nBye<|end|>\n<|user name=bob|>\nlate<|end|>\n"
     )
-    assert [ann.text[m.start : m.end] for m in ann.mask] == ["Hi<|end|>"]
+    assert [ann.text[m.start : m.end] for m in ann.mask] == ["Hi<|end|>", "Bye<|end|>"] and ann.n_turns == 6
+
+
+@pytest.mark.parametrize("context_turns", [0, 3, 25])
+def test_later_parts_start_with_context(spark, context_turns):
+    # Dialogues made up for the test, with gaps between turn numbers and a second system message.
+    def turn(i):
+        return ("system" if i in (0, 33) else "ann" if i % 2 else "bob", f"t{i}")
+
+    rows = [(c, 7 * i, *turn(i)) for c, n in ((1, 95), (2, 20), (3, 10), (4, 21)) for i in range(n)]
+    # Small sorted stretches, so that dialogues go on from one to the next.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    table = session.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    got = chat.rotate_perspectives(table, part_turns=10, context_turns=context_turns).collect()
+    assert len(got) == 2 * (10 + 2 + 1 + 3)
+    for r in got:
+        first, end = 10 * r.part, min(10 * r.part + 10, {1: 95, 2: 20, 3: 10, 4: 21}[r.conv_id])
+        near = list(range(max(0, first - context_turns), end))
+        latest = [i for i in (0, 33) if i < first][-1:]
+        shown = sorted({*near, *latest})
+        assert re.findall(r"t\d+(?=<)", r.text) == [f"t{i}" for i in shown]
+        assert [r.text[m.start : m.end] for m in r.mask] == [f"t{i}<|end|>" for i in range(first, end) if turn(i)[0] == r.speaker]
+        assert r.n_turns == end - first
 
 
 @pytest.mark.parametrize("block_docs", [10, 20_000])
