@@ -120,6 +120,18 @@ def test_pseudonyms_keep_the_format_and_can_be_undone():
     assert pseudonyms.replace_personal("Version 2.0, 30.2.2020 and 999.1.1.1", KEY)[1] == 0
 
 
+@pytest.mark.parametrize(
+    "value",
+    ["2024-01-15", "555 123 4567", "555.123.4567", "555/123-4567", "(555) 123 4567", "0171/1234567", "0171 1234567", "030 123 45 67", "01.23.45.67.89"],
+)
+def test_dates_with_a_time_and_national_phone_numbers(value):
+    # Personal data made up for the test.
+    text = f"Seen {value}{'T10:00:05Z' if '-01-' in value else ''}, then gone."
+    new, count = pseudonyms.replace_personal(text, KEY)
+    assert count == 1 and value not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
+    assert pseudonyms.replace_personal(new, KEY, undo=True)[0] == text
+
+
 def test_permutations_reach_every_number_once():
     for size in (1, 2, 7, 100, 365):
         assert sorted(pseudonyms.permute(i, size, KEY, "x") for i in range(size)) == list(range(size))

@@ -22,10 +22,12 @@ PERSONAL = re.compile(
     r"(?P<credential>\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?[\w+/.-]{6,})|"
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.])(?P<ipv4>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
-    r"|(?<![\w.-])(?P<date>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?![\w-])"
+    r"|(?<![\w.-])(?P<date>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!(?!T\d\d:?\d\d)[\w-])"
     r"|(?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])"
     r"|(?<![\w.-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
     r"|(?<![\w.])(?P<phone>\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}-)?\d{3}-\d{4})(?![\w-])"
+    r"|(?<![\w./-])(?P<national>(?:\(\d{3}\) ?\d{3}[ .]|\d{3} \d{3}[ -]|\d{3}\.\d{3}\.|\d{3}/\d{3}[ ./-])\d{4})(?![\w/-]|\.\d)"
+    r"|(?<![\w./-])(?P<trunk>(?=0(?:[ ./-]?\d){8,11}(?![\w/-]|\.\d))0\d{1,4}(?:[ ./-]\d{2,8}){1,4})(?![\w/-]|\.\d)"
     r"|\b(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"
     r"|\b(?P<cloud_key>AKIA[0-9A-Z]{16})\b"
     r"|\b(?P<secret>(?=[0-9a-fA-F]*\d)(?=[0-9a-fA-F]*[a-fA-F])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}))\b",
@@ -145,6 +147,11 @@ def _phone(text: str, key: bytes, undo: bool) -> str:
     return country + permute_characters(text[len(country) :], key, "phone", undo)
 
 
+def _trunk(text: str, key: bytes, undo: bool) -> str:
+    """A number dialled within a country; the zero before its area code stays."""
+    return text[0] + permute_characters(text[1:], key, "phone", undo)
+
+
 def _ssn(text: str, key: bytes, undo: bool) -> str:
     return permute_characters(text, key, "ssn", undo)
 
@@ -174,7 +181,7 @@ def _credential(text: str, key: bytes, undo: bool) -> str | None:
 
 PSEUDONYMS = {
     "credential": _credential, "cloud_key": _cloud_key,
-    "email": _email, "ipv4": _ipv4, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone, "iban": _iban, "secret": _secret,
+    "email": _email, "ipv4": _ipv4, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone, "national": _phone, "trunk": _trunk, "iban": _iban, "secret": _secret,
 }
 
 
