@@ -89,6 +89,18 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.remove_contaminated(table, bench.limit(0)).count() == len(docs)
 
 
+def test_every_passage_of_an_item_is_found(spark):
+    rng = random.Random(6)
+    item, gap = [f"i{n}" for n in range(60)], words(rng, 40)
+    texts = [item[:20] + gap[:20] + item[40:], item[5:30] + gap + item[5:30], item[30:50] + gap + item[:15]]
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    rows = decontamination.benchmark_overlaps(docs, bench).collect()
+    assert sorted((r.doc_id, r.doc_word, r.item_word, r.n_words, r.n_equal) for r in rows) == [
+        (0, 0, 0, 20, 20), (0, 40, 40, 20, 20), (1, 0, 5, 25, 25), (1, 65, 5, 25, 25), (2, 0, 30, 20, 20), (2, 60, 0, 15, 15),
+    ]
+
+
 def test_seeds_hit_every_choice_of_two_replaced_words():
     for length in (13, 20):
         for a in range(length):

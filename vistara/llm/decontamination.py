@@ -69,15 +69,23 @@ class Benchmark:
             for at in np.flatnonzero(filled[hashes >> np.uint64(42)]).tolist():
                 first, last = np.searchsorted(flat, hashes[at], "left"), np.searchsorted(flat, hashes[at], "right")
                 lines.update((item, at - place) for item, place in places[first:last].tolist())
-        found = {}
+        found: dict[int, list[tuple[int, int, int, int]]] = {}
         for item, shift in lines:
-            best = self.extent(numbers, self.items[item], shift)
-            if best and best[2:] > found.get(item, (0, 0, 0, 0))[2:]:
-                found[item] = best
-        return [(self.ids[item], *best) for item, best in sorted(found.items())]
-
-    def extent(self, numbers: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int, int] | None:
-        """Longest stretch along one alignment that begins and ends with equal words and has enough of them."""
+            found.setdefault(item, []).extend(self.extents(numbers, self.items[item], shift))
+        return [(self.ids[item], *own) for item in sorted(found) for own in self.outermost(found[item])]
+
+    @staticmethod
+    def outermost(overlaps: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+        """Those whose words in the document do not all belong to another one; of equal stretches the one with most equal words."""
+        kept, reached = [], 0
+        for own in sorted(overlaps, key=lambda o: (o[0], -o[2], -o[3], o[1])):
+            if own[0] + own[2] > reached:
+                kept.append(own)
+                reached = own[0] + own[2]
+        return kept
+
+    def extents(self, numbers: np.ndarray, item: np.ndarray, shift: int) -> list[tuple[int, int, int, int]]:
+        """Stretches along one alignment that begin and end with equal words, have enough of them and lie in no longer one."""
         start, end = max(0, -shift), min(len(item), len(numbers) - shift)
         equal = numbers[start + shift : end + shift] == item[start:end]
         sums = np.concatenate([[0], equal.cumsum()])
@@ -87,9 +95,13 @@ class Benchmark:
         needed = min(self.min_words, len(item))
         fits = (lengths >= needed) & (matches >= self.min_match * lengths)
         if not fits.any():
-            return None
-        a, b = np.unravel_index(np.argmax(np.where(fits, matches, 0)), fits.shape)
-        return int(start + ends[a] + shift), int(start + ends[a]), int(lengths[a, b]), int(matches[a, b])
+            return []
+        last = np.where(fits, np.arange(len(ends)), -1).max(axis=1)
+        before = np.concatenate([[-1], np.maximum.accumulate(last)[:-1]])
+        return [
+            (int(start + ends[a] + shift), int(start + ends[a]), int(lengths[a, last[a]]), int(matches[a, last[a]]))
+            for a in np.flatnonzero(last > before)
+        ]
 
 
 OVERLAPS = "doc_id long, item_id long, doc_word int, item_word int, n_words int, n_equal int"
@@ -117,8 +129,8 @@ def benchmark_overlaps(
     ``min_words`` words (or the whole of a shorter item) and at least the share
     ``min_match`` of them equal. Case is ignored for ASCII letters.
 
-    Returns one row per document and item with their longest overlap: where it
-    starts in both, its length and how many words are equal. Items are shipped
+    Returns one row per overlap that does not lie inside a longer one of the same
+    document and item: where it starts in both, its length and how many words are equal. Items are shipped
     to the executors in blocks of ``block_bytes``, so a benchmark of any size is
     covered with bounded memory; each block is one more pass over the
     documents. NULL or empty texts, on either side, overlap with nothing;
