@@ -20,9 +20,9 @@ WINDOW_SIGMAS = 3.0
 
 
 class Projections:
-    """Sorted orders of unit vectors, and how many of them must bring a pair together.
+    """Random lines that unit vectors are projected on, and how many of them must bring a pair together.
 
-    Each order sorts the vectors along one random line, within cells given by
+    Each order places the vectors along one random line, within cells given by
     the signs of ``bits`` other projections. Around a query, the window of an
     order holds the vectors of its cell that lie close by on the line. A pair
     at exactly ``min_cosine`` falls into one window with probability ``hit``; there
@@ -132,7 +132,7 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.95, recall: flo
     """Link all pairs of vectors with a cosine of at least ``min_cosine`` and group what is linked.
 
     Equal vectors are handled as one with a number of copies. The others meet
-    in the windows of many sorted one-dimensional projections. Pairs that meet
+    in the windows of many one-dimensional projections. Pairs that meet
     in enough of them are verified in double precision, once, where they first
     meet; ``recall`` is the chance of that for a pair just at the threshold.
     Vectors travel to the windows, pairs never leave a task, and large cells
