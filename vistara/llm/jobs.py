@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistara.llm import chat, decontamination, embeddings, mixing, pseudonyms, simhash, substrings, token_counts, toxicity
+from vistara.llm import centroids, chat, decontamination, embeddings, mixing, pseudonyms, simhash, substrings, token_counts, toxicity
 from vistara.llm.tables import read
 
 # Sets the pseudonyms of a run apart from those of others; replace it by a secret of your own.
@@ -74,3 +74,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints of four-word shingles, linked at up to four differing bits."""
     return simhash.near_duplicates(read(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster out of sixteen, with the cluster's centroid as a digest of its components."""
+    found = centroids.cluster_vectors(read(spark, folder, "embeddings"), k=16, rounds=3, dimensions=64, scale=64)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
