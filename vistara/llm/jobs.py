@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistara.llm import centroids, chat, decontamination, embeddings, mixing, pseudonyms, simhash, substrings, token_counts, toxicity
+from vistara.llm import centroids, chat, decontamination, embeddings, language_model, mixing, pseudonyms, simhash, substrings, token_counts, toxicity
 from vistara.llm.tables import read
 
 # Sets the pseudonyms of a run apart from those of others; replace it by a secret of your own.
@@ -80,3 +80,11 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's cluster out of sixteen, with the cluster's centroid as a digest of its components."""
     found = centroids.cluster_vectors(read(spark, folder, "embeddings"), k=16, rounds=3, dimensions=64, scale=64)
     return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a language model that never saw a seventh of them."""
+    docs = read(spark, folder, "documents")
+    unseen = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
+    scored = language_model.score_documents(docs, docs.filter(~unseen))
+    return scored.select("doc_id", unseen.alias("held_out"), *scored.columns[1:])
