@@ -98,12 +98,12 @@ class Vocabulary:
         return np.log10(self.set_aside * self.ending_words + 1.0) - np.log10(self.ending_tokens + 1.0)
 
     def class_sizes(self, classes: int = 16) -> tuple[list[int], np.ndarray]:
-        """Symbols per class, frequent words in classes of like weight and every ending alone, and the count of each symbol."""
+        """Symbols per class (frequent words in classes of like weight, endings by sixteen) and the count of each symbol."""
         counts = np.array([n for _, n in self.common[: self.own]] + [0] * ENDINGS, float)
         counts[self.own :] = self.ending_tokens
         weights = counts[1 : self.own]
         bands = ((weights.cumsum() - weights) / max(weights.sum(), 1) * classes).astype(int)
-        return [1, *[n for n in np.bincount(bands).tolist() if n], *[1] * ENDINGS], counts + 1
+        return [1, *[n for n in np.bincount(bands).tolist() if n], *[16] * (ENDINGS // 16)], counts + 1
 
     def encode(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, dict[bytes, int]]:
         """The network's symbols for a text, the places of its common words in the list, and how often it holds each other word."""
@@ -197,21 +197,23 @@ def score_documents(docs: DataFrame, training: DataFrame, own: int = 1024, share
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [vocabulary.encode(text) for text in utf8(batch.column("text"))]
         scores = network.score([symbols for symbols, _, _ in texts]) / math.log(10)
-        known, base, rare = [], [], []
+        known, base = [], []
         for i, (symbols, places, others) in enumerate(texts):
             common = places[places >= 0]
             known.append(len(common) - (vocabulary.common[0][1] == 0))
             base.append(vocabulary.base_logs[common].sum() - len(places) * log_total)
             # Other words count as unseen until their counts are joined.
             scores[i] += vocabulary.share_logs[common].sum() + vocabulary.unseen_logs[symbols[places < 0] - vocabulary.own].sum()
-            rare.append([{"word": w, "times": n} for w, n in others.items()])
+        ends = np.cumsum([0, *[len(others) for _, _, others in texts]])
+        words = pa.array([w for _, _, others in texts for w in others], pa.binary())
+        times = pa.array([n for _, _, others in texts for n in others.values()], pa.int32())
         columns = {
             "doc_id": batch.column("doc_id"),
             "n_tokens": pa.array([len(places) for _, places, _ in texts], pa.int64()),
             "n_known": pa.array(known, pa.int64()),
             "base_score": pa.array(base, pa.float64()),
             "score": pa.array(scores, pa.float64()),
-            "rare": pa.array(rare, pa.list_(pa.struct({"word": pa.binary(), "times": pa.int32()}))),
+            "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([words, times], ["word", "times"])),
         }
         return pa.record_batch(columns)
 

@@ -45,31 +45,39 @@ class Network:
         self.views["symbol_bias"][:] = np.log(counts[: len(self.views["symbol_bias"])])
 
     def _window(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """States after each of the ``given`` symbols (steps by texts); symbol 0 starts a text afresh."""
+        """States after each of the ``given`` symbols (steps by texts); symbol 0 starts a text afresh.
+
+        All arrays hold one row per unit and one column per text, so that every gate is one stretch of memory.
+        """
         h, v = self.hidden, self.views
         steps, width = given.shape
-        inputs = v["inputs"][given]
-        driven = (inputs.reshape(steps * width, -1) @ v["gates"] + v["gate_bias"]).reshape(steps, width, 3 * h)
-        before = np.empty((steps, width, h), np.float32)
-        after, gates, held = np.empty_like(before), np.empty((steps, width, 2 * h), np.float32), np.empty_like(before)
-        new = np.empty_like(before)
+        table = v["inputs"] @ v["gates"] + v["gate_bias"]
+        driven = table[given].transpose(0, 2, 1).copy()
+        weights = np.ascontiguousarray(v["state"].T)
+        before, after, new, held = (np.empty((steps, h, width), np.float32) for _ in range(4))
+        gates = driven[:, : 2 * h]
         fresh = given == 0
-        for t in range(steps):
+        for t, starts in enumerate(fresh.any(axis=1).tolist()):
             before[t] = state
-            if fresh[t].any():
-                before[t][fresh[t]] = 0
-            recalled = before[t] @ v["state"]
-            gate = gates[t]
+            if starts:
+                before[t][:, fresh[t]] = 0
+            recalled = weights @ before[t]
+            gate, change = gates[t], new[t]
             # The logistic function as a hyperbolic tangent, which numpy computes faster.
-            np.add(driven[t, :, : 2 * h], recalled[:, : 2 * h], out=gate)
+            gate += recalled[: 2 * h]
             gate *= 0.5
             np.tanh(gate, out=gate)
             gate += 1
             gate *= 0.5
-            held[t] = recalled[:, 2 * h :]
-            np.tanh(driven[t, :, 2 * h :] + gate[:, h:] * held[t], out=new[t])
-            state = after[t] = new[t] + gate[:, :h] * (before[t] - new[t])
-        return after, before, gates, held, new, inputs
+            held[t] = recalled[2 * h :]
+            np.multiply(gate[h:], held[t], out=change)
+            change += driven[t, 2 * h :]
+            np.tanh(change, out=change)
+            state = after[t]
+            np.subtract(before[t], change, out=state)
+            state *= gate[:h]
+            state += change
+        return after, before, gates, held, new
 
     def _outputs(self, states: np.ndarray, symbols: np.ndarray, weights: np.ndarray | None = None, slope: dict | None = None):
         """Natural log probability of each symbol after its state; with ``slope``, also the way to raise them."""
@@ -120,35 +128,39 @@ class Network:
         joined = np.concatenate([np.zeros(0, np.int64), *texts])
         sizes = np.diff(np.linspace(0, len(joined), lanes + 1).astype(np.int64))
         for _, given, symbols, inside, state in _windows(joined, np.sort(sizes)[::-1], steps, h):
-            after, before, gates, held, new, inputs = self._window(given, state)
-            state[:] = after[-1]
+            after, before, gates, held, new = self._window(given, state.T)
+            state[:] = after[-1].T
             count, width = given.shape
             slopes = np.zeros_like(self.parameters)
             slope = {k: p.reshape(self.shapes[k]) for k, p in zip(self.shapes, np.split(slopes, self.ends[:-1]), strict=True)}
             weights = inside.ravel().astype(np.float32) / (lanes * steps)
-            _, wanted = self._outputs(after.reshape(-1, h), symbols.ravel(), weights, slope)
-            wanted = wanted.reshape(count, width, h)
-            driven, recalled = np.empty((count, width, 3 * h), np.float32), np.empty((count, width, 3 * h), np.float32)
-            later = np.zeros((width, h), np.float32)
+            _, wanted = self._outputs(_rows(after), symbols.ravel(), weights, slope)
+            wanted = wanted.reshape(count, width, h).transpose(0, 2, 1).copy()
+            driven, recalled = np.empty((count, 3 * h, width), np.float32), np.empty((count, 3 * h, width), np.float32)
+            later = np.zeros((h, width), np.float32)
             for t in range(count - 1, -1, -1):
-                keep, recall = gates[t, :, :h], gates[t, :, h:]
+                keep, recall = gates[t, :h], gates[t, h:]
                 now = wanted[t] + later
-                inner = now * (1 - keep) * (1 - new[t] * new[t])
-                driven[t, :, :h] = now * (before[t] - new[t]) * keep * (1 - keep)
-                driven[t, :, h : 2 * h] = inner * held[t] * recall * (1 - recall)
-                driven[t, :, 2 * h :] = inner
+                passed = now * keep
+                inner = (now - passed) * (1 - new[t] * new[t])
+                driven[t, :h] = passed * (before[t] - new[t]) * (1 - keep)
+                driven[t, h : 2 * h] = inner * held[t] * recall * (1 - recall)
+                driven[t, 2 * h :] = inner
                 recalled[t] = driven[t]
-                recalled[t, :, 2 * h :] *= recall
-                later = now * keep + recalled[t] @ v["state"].T
-                later[given[t] == 0] = 0
-            flat = driven.reshape(-1, 3 * h)
-            slope["state"] += before.reshape(-1, h).T @ recalled.reshape(-1, 3 * h)
-            slope["gates"] += inputs.reshape(len(flat), -1).T @ flat
-            slope["gate_bias"] += flat.sum(axis=0)
+                recalled[t, 2 * h :] *= recall
+                later = v["state"] @ recalled[t]
+                later += passed
+                later[:, given[t] == 0] = 0
+            slope["state"] += _rows(before).T @ _rows(recalled)
+            # Symbols share the weights of the gates, so their slopes are added up per symbol first.
+            flat = _rows(driven)
             order = np.argsort(given.ravel(), kind="stable")
-            sorted_ = given.ravel()[order]
-            first = np.flatnonzero(np.append(True, sorted_[1:] != sorted_[:-1]))
-            slope["inputs"][sorted_[first]] = np.add.reduceat((flat @ v["gates"].T)[order], first, axis=0)
+            met = given.ravel()[order]
+            first = np.flatnonzero(np.append(True, met[1:] != met[:-1]))
+            per_symbol, met = np.add.reduceat(flat[order], first, axis=0), met[first]
+            slope["gates"] += v["inputs"][met].T @ per_symbol
+            slope["gate_bias"] += per_symbol.sum(axis=0)
+            slope["inputs"][met] = per_symbol @ v["gates"].T
             squares += slopes * slopes
             self.parameters += RATE * slopes / (np.sqrt(squares) + 1e-6)
 
@@ -160,15 +172,20 @@ class Network:
         joined = np.concatenate([np.zeros(0, np.int64), *[texts[i] for i in order]])
         logs = np.zeros(len(joined))
         for at, given, symbols, inside, state in _windows(joined, np.array([lengths[lane].sum() for lane in dealt], np.int64), steps, self.hidden):
-            after = self._window(given, state)[0]
-            state[:] = after[-1]
-            logs[at[inside]] = self._outputs(after[inside], symbols[inside])[0]
+            after = self._window(given, state.T)[0]
+            state[:] = after[-1].T
+            logs[at[inside]] = self._outputs(_rows(after)[inside.ravel()], symbols[inside])[0]
         sums = np.zeros(len(texts))
         if len(texts):
             sums[order] = np.add.reduceat(logs, np.cumsum(lengths[order]) - lengths[order])
         return sums
 
 
+def _rows(units: np.ndarray) -> np.ndarray:
+    """One row per step and text, from arrays of steps by units by texts."""
+    return units.transpose(0, 2, 1).reshape(-1, units.shape[1])
+
+
 def _deal(lengths: np.ndarray, lanes: int) -> list[list[int]]:
     """Deal whole texts to lanes, the longest first and always to the shortest lane; returns the fullest lane first."""
     loads = [(0, lane) for lane in range(min(lanes, len(lengths)))]
