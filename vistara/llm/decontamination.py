@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import reduce
 from itertools import repeat
 
@@ -88,19 +89,22 @@ class Benchmark:
         """Stretches along one alignment that begin and end with equal words, have enough of them and lie in no longer one."""
         start, end = max(0, -shift), min(len(item), len(numbers) - shift)
         equal = numbers[start + shift : end + shift] == item[start:end]
-        sums = np.concatenate([[0], equal.cumsum()])
         ends = np.flatnonzero(equal)
-        lengths = ends[None, :] - ends[:, None] + 1
-        matches = sums[ends + 1][None, :] - sums[ends][:, None]
-        needed = min(self.min_words, len(item))
-        fits = (lengths >= needed) & (matches >= self.min_match * lengths)
-        if not fits.any():
+        if not len(ends):
             return []
-        last = np.where(fits, np.arange(len(ends)), -1).max(axis=1)
-        before = np.concatenate([[-1], np.maximum.accumulate(last)[:-1]])
+        # Equal words less the share of words that must be equal, as whole numbers: a stretch fits if it does not lower this sum.
+        share = Fraction(self.min_match).limit_denominator(1000)
+        matches = np.arange(len(ends))
+        before = matches * share.denominator - ends * share.numerator
+        after = before + share.denominator - share.numerator
+        # The furthest end that fits a start is the last one from which on the sum gets as high again.
+        highest = np.maximum.accumulate(after[::-1])
+        last = len(ends) - 1 - np.searchsorted(highest, before)
+        lengths = ends[last] - ends + 1
+        last = np.where(lengths >= min(self.min_words, len(item)), last, -1)
+        reached = np.concatenate([[-1], np.maximum.accumulate(last)[:-1]])
         return [
-            (int(start + ends[a] + shift), int(start + ends[a]), int(lengths[a, last[a]]), int(matches[a, last[a]]))
-            for a in np.flatnonzero(last > before)
+            (int(start + ends[a] + shift), int(start + ends[a]), int(lengths[a]), int(last[a] - a + 1)) for a in np.flatnonzero(last > reached)
         ]
 
 

@@ -9,6 +9,7 @@ embedding) and ``conversations`` (conv_id, turn, role, text).
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from vistara.llm import centroids, chat, decontamination, embeddings, language_model, mixing, pseudonyms, simhash, substrings, token_counts, toxicity
 from vistara.llm.tables import read
 
-# Sets the pseudonyms of a run apart from those of others; replace it by a secret of your own.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "replace this key").encode()
+# Whoever has the key can undo the pseudonyms. Without one of your own, each session draws a new one and forgets it.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
 
 
 def held_out(doc_id: str | Column = "doc_id") -> Column:

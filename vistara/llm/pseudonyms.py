@@ -15,12 +15,15 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from vistara.llm.tables import map_batches
 
 ROUNDS = 8
+# Characters permuted together.
+BLOCK = 64
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # to the end of 2099
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 PERSONAL = re.compile(
     r"(?P<credential>\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?[\w+/.-]{6,})|"
-    r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    # A name is looked for from its first character only, so a long word without an @ is read once.
+    r"(?<![A-Za-z0-9._%+-])(?P<email>[._%+-]*[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.])(?P<ipv4>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
     r"|(?<![\w.-])(?P<date>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!(?!T\d\d:?\d\d)[\w-])"
     r"|(?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])"
@@ -65,18 +68,26 @@ def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) ->
 
 
 def permute_characters(text: str, key: bytes, kind: str, undo: bool = False, digits: str = "") -> str:
-    """Permute letters and digits within their alphabets and leave every other character in place."""
+    """Permute letters and digits within their alphabets and leave every other character in place.
+
+    Long values are permuted in blocks, each in a way that depends on what all blocks before it say, so
+    time grows with the length only and values that differ anywhere still get different pseudonyms.
+    """
     alphabets = [digits] if digits else ALPHABETS
     places = [(i, a) for i, c in enumerate(text) for a in alphabets if c in a]
-    number, size = 0, 1
-    for i, alphabet in places:
-        number = number * len(alphabet) + alphabet.index(text[i])
-        size *= len(alphabet)
-    number = permute(number, size, key, kind, undo)
-    out = list(text)
-    for i, alphabet in reversed(places):
-        number, at = divmod(number, len(alphabet))
-        out[i] = alphabet[at]
+    out, before = list(text), hashlib.blake2b(key=key)
+    for start in range(0, len(places), BLOCK):
+        block = places[start : start + BLOCK]
+        number, size = 0, 1
+        for i, alphabet in block:
+            number = number * len(alphabet) + alphabet.index(text[i])
+            size *= len(alphabet)
+        number = permute(number, size, key, f"{kind}:{before.hexdigest()}" if start else kind, undo)
+        for i, alphabet in reversed(block):
+            number, at = divmod(number, len(alphabet))
+            out[i] = alphabet[at]
+        plain = out if undo else text
+        before.update("".join(plain[i] for i, _ in block).encode())
     return "".join(out)
 
 
