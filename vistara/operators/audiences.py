@@ -1,13 +1,15 @@
-"""Audience selection: heavy viewers and the audience cross-check."""
+"""Audiences: heavy viewers, the cross-check, changes to send to channels, and reach per show."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistara.functions.columns import as_of_date
+from vistara.functions.columns import as_of_date, day_floor
+from vistara.operators.joins import bounded_broadcast
 
 
 def heavy_viewers(
@@ -51,3 +53,47 @@ def audience_check(viewers: DataFrame, consents: DataFrame, profiles: DataFrame,
     prof = profiles.filter(F.col(channel) == F.lit(True))
     prof = prof.select("user_id", *[F.col(c).alias(f"profile_{c}") for c in prof.columns if c != "user_id"])
     return viewers.join(msg, "user_id").join(prof, "user_id").distinct()
+
+
+def audience_changes(members: DataFrame, states: DataFrame, channels: Sequence[str], old: str, new: str) -> DataFrame:
+    """What to send to each advertising channel so that its audience follows the users' consent.
+
+    ``members`` holds the (user_id, email_hash) pairs that may be addressed, ``states`` a struct of consent flags per
+    user for each of the dates ``old`` and ``new``. A pair is in a channel's audience while the flag is TRUE; FALSE, NULL and no
+    message at all keep it out. Returns one row per channel and pair that joins ('add') or leaves ('remove').
+    """
+    inside = {x: {ch: F.coalesce(F.col(x)[ch], F.lit(False)) for ch in channels} for x in (old, new)}
+    changes = [
+        F.when(inside[old][ch] != inside[new][ch], F.struct(F.lit(ch).alias("channel"), F.when(inside[new][ch], "add").otherwise("remove").alias("action")))
+        for ch in channels
+    ]
+    # Only users with a change go into the join.
+    changed = states.select("user_id", F.array_compact(F.array(*changes)).alias("changes")).filter(F.size("changes") > 0)
+    return (
+        members.select("user_id", "email_hash")
+        .distinct()
+        .join(changed, "user_id")
+        .select("user_id", "email_hash", F.inline("changes"))
+        .select("channel", "user_id", "email_hash", "action")
+    )
+
+
+def show_reach(views: DataFrame, keys: DataFrame, members: DataFrame, channels: Sequence[str], after: dt.date | str) -> DataFrame:
+    """Per show title and channel: how many users watched the show, and how many of them the channel may address.
+
+    A view belongs to every title that has its media id or its guide id among its ``keys``; a user counts once
+    per title however many views, keys and e-mail hashes there are. Titles are gathered per key first (a part of the catalogue, broadcast
+    after a size check), so views are matched without being multiplied by repeated keys.
+    """
+    titles = bounded_broadcast(keys.filter(F.col("key").isNotNull()).groupBy("key").agg(F.collect_set("show_title").alias("titles")))
+    seen = views.filter((F.col("base_date") > day_floor(after)) & F.col("user_id").isNotNull()).select("user_id", "media_id", "epg_id")
+    for column in ("media_id", "epg_id"):
+        seen = seen.join(titles.select(F.col("key").alias(column), F.col("titles").alias(f"_by_{column}")), column, "left")
+    none = F.array().cast("array<string>")
+    matched = F.array_union(F.coalesce("_by_media_id", none), F.coalesce("_by_epg_id", none))
+    viewers = seen.select("user_id", F.explode(matched).alias("show_title")).distinct()
+    allowed = members.groupBy("user_id").agg(*[F.bool_or(ch).alias(ch) for ch in channels])
+    counts = viewers.join(allowed, "user_id", "left").groupBy("show_title").agg(
+        F.count(F.lit(1)).alias("viewers"), *[F.count_if(ch).alias(ch) for ch in channels]
+    )
+    return counts.unpivot(["show_title", "viewers"], list(channels), "channel", "reachable").select("show_title", "channel", "viewers", "reachable")

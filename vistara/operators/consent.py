@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,21 @@ def latest_consent(parsed: DataFrame, after: dt.date | str, exclude_url: str) ->
     )
 
 
+def consent_as_of(parsed: DataFrame, after: dt.date | str, exclude_url: str, dates: Mapping[str, dt.date]) -> DataFrame:
+    """Each user's consent flags as they stood at the end of several dates, from one pass over the log.
+
+    One struct of flags per key of ``dates``: those of the message that ``latest_consent`` would choose had
+    the log ended on that date, NULL where the user had sent none by then.
+    """
+    flags, order = F.struct(*CONSENT_FLAGS), F.struct("ingestion_time", "seq")
+    by_date = {name: F.when(F.col("ingestion_date") <= day_floor(day), order) for name, day in dates.items()}
+    return (
+        usable_messages(parsed, after, exclude_url)
+        .groupBy("user_id")
+        .agg(*[F.max_by(flags, known).alias(name) for name, known in by_date.items()])
+    )
+
+
 def recent_consents(
     parsed: DataFrame, as_of: dt.date | str | None, days: int, platform: str
 ) -> DataFrame:
@@ -152,3 +168,44 @@ def consent_change_counts(history: DataFrame) -> DataFrame:
         .groupBy("change_date", "flag")
         .agg(F.count_distinct("user_id").alias("users"))
     )
+
+
+def views_by_consent(views: DataFrame, parsed: DataFrame, after: dt.date | str, exclude_url: str, channels: Sequence[str]) -> DataFrame:
+    """Views, watch time and ads per day and channel, by the consent that was in force on the day of the view.
+
+    In force is what ``latest_consent`` would give had the log ended with that day: TRUE counts as 'allowed', FALSE
+    as 'refused', NULL and no message as 'unknown', as do views without a user.
+
+    Views and messages are first brought down to one row per user and day. Each day then takes over the newest earlier
+    state, so the largest sort holds a user's days, however many views or messages there are.
+    """
+    amounts = ("total_duration_sec", "started_ads_preroll", "started_ads_midroll")
+    daily = (
+        views.filter(F.col("base_date") > day_floor(after))
+        .groupBy("user_id", F.col("base_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("views"), *[F.sum(c).alias(c) for c in amounts])
+    )
+    flags = F.struct(*channels)
+    states = (
+        usable_messages(parsed, after, exclude_url)
+        .groupBy("user_id", F.col("ingestion_date").alias("day"))
+        .agg(F.max_by(F.struct("ingestion_time", "seq", flags.alias("flags")), F.struct("ingestion_time", "seq")).alias("state"))
+    )
+    known = daily.filter(F.col("user_id").isNotNull()).join(states, ["user_id", "day"], "full")
+    so_far = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = known.withColumn("flags", F.last("state", ignorenulls=True).over(so_far)["flags"]).filter(F.col("views").isNotNull())
+    anonymous = daily.filter(F.col("user_id").isNull())
+    by_state = in_force.unionByName(anonymous, allowMissingColumns=True).groupBy("day", "flags").agg(
+        F.sum("views").alias("views"), *[F.sum(c).alias(c) for c in amounts]
+    )
+    per_channel = F.array(*[F.struct(F.lit(ch).alias("channel"), F.col("flags")[ch].alias("flag")) for ch in channels])
+    consent = F.when(F.col("flag"), "allowed").when(~F.col("flag"), "refused").otherwise("unknown")
+    return (
+        by_state.select("day", "views", *amounts, F.inline(per_channel))
+        .groupBy(F.col("day").alias("base_date"), "channel", consent.alias("consent"))
+        .agg(
+            F.sum("views").alias("views"),
+            F.sum("total_duration_sec").alias("watch_time_sec"),
+            (F.sum("started_ads_preroll") + F.sum("started_ads_midroll")).alias("ads"),
+        )
+    )

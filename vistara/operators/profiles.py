@@ -20,6 +20,24 @@ PROFILE_CONSENT_FLAGS = (
 AUDIENCE_CHANNELS = PROFILE_CONSENT_FLAGS
 
 
+def profile_members(
+    factsheet: DataFrame, hashes: DataFrame, consent: DataFrame, *, id_prefix: str, counting_rule: str
+) -> DataFrame:
+    """Who has a profile: prefixed users with factsheet totals, a non-empty e-mail hash and a consent record.
+
+    One row per (user, e-mail hash) with the totals of one counting rule and the consent flags.
+    """
+    prefixed = F.col("user_id").startswith(id_prefix)
+    facts = (
+        factsheet.filter((F.col("take_seconds_rule") == counting_rule) & prefixed)
+        .select("user_id", "total_video_views", "total_watchtime_sec")
+        .distinct()
+    )
+    h = hashes.filter(prefixed & (F.length("email_hash") > 0)).select("user_id", "email_hash")
+    c = consent.filter(prefixed).select("user_id", *PROFILE_CONSENT_FLAGS)
+    return facts.join(h, "user_id").join(c, "user_id")
+
+
 def user_profiles(
     factsheet: DataFrame,
     hashes: DataFrame,
@@ -45,23 +63,11 @@ def user_profiles(
     its shuffle on user_id, and all joins share that one partitioning.
     """
     prefixed = F.col("user_id").startswith(id_prefix)
-    facts = (
-        factsheet.filter((F.col("take_seconds_rule") == counting_rule) & prefixed)
-        .select("user_id", "total_video_views", "total_watchtime_sec")
-        .distinct()
-    )
-    h = hashes.filter(prefixed & (F.length("email_hash") > 0)).select("user_id", "email_hash")
-    c = consent.filter(prefixed).select("user_id", *PROFILE_CONSENT_FLAGS)
     a = active.filter(prefixed)
     n = new_users.filter(prefixed)
     e = engagement.filter(prefixed)
-    joined = (
-        facts.join(h, "user_id")
-        .join(c, "user_id")
-        .join(a, "user_id", "left")
-        .join(n, "user_id", "left")
-        .join(e, "user_id", "left")
-    )
+    members = profile_members(factsheet, hashes, consent, id_prefix=id_prefix, counting_rule=counting_rule)
+    joined = members.join(a, "user_id", "left").join(n, "user_id", "left").join(e, "user_id", "left")
     metric_cols = [x for x in e.columns if x != "user_id"]
     first = ["user_id", "email_hash", "total_video_views", "total_watchtime_sec"]
     activity = [x for x in a.columns if x != "user_id"] + [x for x in n.columns if x != "user_id"]
@@ -98,11 +104,15 @@ def audience_sizes(profiles: DataFrame, channels: tuple[str, ...] = AUDIENCE_CHA
         ).alias("p"),
     ).select("user_id", "p.channel", "p.flag")
     distinct = stacked.filter(F.col("user_id").isNotNull()).distinct()
-    return distinct.groupBy("channel").agg(
+    counts = distinct.groupBy("channel").agg(
         F.count_if(F.col("flag")).alias("allowed"),
         F.count_if(~F.col("flag")).alias("refused"),
         F.count_if(F.col("flag").isNull()).alias("unknown"),
     )
+    # A channel without users still has a row.
+    every = profiles.sparkSession.createDataFrame([(ch,) for ch in channels], "channel string")
+    sizes = [F.coalesce(c, F.lit(0)).alias(c) for c in ("allowed", "refused", "unknown")]
+    return every.join(counts, "channel", "left").select("channel", *sizes)
 
 
 def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,9 +10,13 @@ session in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vistara.functions.columns import month_end
+
 SESSION_KEY = ("installation_id", "session_id")
 
 
@@ -109,3 +113,58 @@ def late_screen_views(screens: DataFrame) -> DataFrame:
         F.count_if(delay > 0).alias("late_rows"),
         F.coalesce(F.max(F.greatest(delay, F.lit(0))), F.lit(0)).cast("int").alias("max_delay_days"),
     )
+
+
+def signup_retention(signups: DataFrame, screens: DataFrame) -> DataFrame:
+    """How many users of each sign-up month were active in that month and in the ones after.
+
+    A user belongs to the month of the earliest known sign-up and is active in a
+    month with a screen view under the same id. Months are given as their last day; ``signed_up`` counts the whole
+    cohort. Both sides are one row per user (and month) before they meet.
+    """
+    cohort = (
+        signups.filter(F.col("distinct_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy(F.col("distinct_id").alias("user_id"))
+        .agg(month_end(F.min("created_at")).alias("signup_month"))
+    )
+    active = screens.select("user_id", month_end(F.col("base_date")).alias("active_month")).distinct()
+    counts = (
+        cohort.join(active, "user_id")
+        .filter(F.col("active_month") >= F.col("signup_month"))
+        .groupBy("signup_month", "active_month")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    sizes = cohort.groupBy("signup_month").agg(F.count(F.lit(1)).alias("signed_up"))
+    return counts.join(sizes, "signup_month").select("signup_month", "active_month", "signed_up", "active_users")
+
+
+def rolling_active_users(screens: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Distinct users active in the days up to each calendar day, per market and, with market NULL, for all markets.
+
+    Counts the same rows as ``daily_active_users``. An active day keeps its user in an n-day window for n days or until
+    the next active day takes over; so each day adds one user and takes one off later, and running sums over
+    the days give exact distinct counts without looking at a user once per window day. No task sorts more than one user's days.
+    """
+    user = F.coalesce("user_id", "installation_id")
+    days = (
+        screens.filter((F.col("is_arbitrage_traffic") == F.lit(False)) & user.isNotNull())
+        .select(F.explode(F.array("market", F.lit(None))).alias("market"), user.alias("user"), F.col("base_date").alias("day"))
+        .distinct()
+        .withColumn("next", F.lead("day").over(Window.partitionBy("market", "user").orderBy("day")))
+    )
+    names = [f"users_{n}d" for n in windows]
+    gone = {name: F.least(F.date_add("day", n), F.col("next")) for n, name in zip(windows, names, strict=True)}
+    events = {F.col("day"): "came", **{day: name for name, day in gone.items()}}
+    steps = F.array(*[F.struct(day.alias("at"), F.lit(event).alias("event")) for day, event in events.items()])
+    changes = (
+        days.select("market", F.inline(steps))
+        .groupBy("market", "at")
+        .agg(*[(F.count_if(F.col("event") == "came") - F.count_if(F.col("event") == name)).alias(name) for name in names])
+    )
+    calendar = days.groupBy("market").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = calendar.select("market", F.explode(F.sequence("first", "last")).alias("day"))
+    matched = calendar["market"].eqNullSafe(changes["market"]) & (calendar["day"] == changes["at"])
+    so_far = Window.partitionBy("market").orderBy("day")
+    return calendar.join(changes, matched, "left").select(
+        calendar["market"], "day", *[F.coalesce(name, F.lit(0)).alias(name) for name in names]
+    ).select("market", "day", *[F.sum(name).over(so_far).alias(name) for name in names])

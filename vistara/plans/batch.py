@@ -1,8 +1,9 @@
 """Batch jobs over the source tables in one folder.
 
 Each job takes a SparkSession and the folder holding the source tables and
-returns its result as a lazy DataFrame; nothing runs until the caller acts
-on it.
+returns its result as a lazy DataFrame. Little runs before the caller acts on
+it: small counts that decide whether a dimension is broadcast, and the rounds of jobs
+that need several passes.
 """
 
 from __future__ import annotations
@@ -186,6 +187,42 @@ def audience_check_job(spark: SparkSession, tables_dir: str, p: AudienceParams =
     )
 
 
+def _members(spark: SparkSession, tables_dir: str, p: AudienceParams) -> DataFrame:
+    """The (user, e-mail hash) pairs of the profile table with their consent flags, without the viewing metrics."""
+    return profiles.profile_members(
+        _t(spark, tables_dir, "user_factsheet"),
+        email_hashes_job(spark, tables_dir),
+        latest_consent_job(spark, tables_dir, p),
+        id_prefix=p.id_prefix,
+        counting_rule=p.counting_rule,
+    )
+
+
+def audience_sync_job(spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT) -> DataFrame:
+    """Hashed e-mails to add to or remove from each channel since the last sync."""
+    dates = {"old": p.previous_as_of, "new": p.as_of}
+    states = consent.consent_as_of(_consent(spark, tables_dir), p.consent_floor, p.excluded_consent_url, dates)
+    return audiences.audience_changes(_members(spark, tables_dir, p), states, profiles.AUDIENCE_CHANNELS, *dates)
+
+
+def show_audience_reach_job(spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT) -> DataFrame:
+    """Viewers of each highlight show and how many of them each channel may address."""
+    return audiences.show_reach(
+        _t(spark, tables_dir, "video_views"),
+        highlight_keys_job(spark, tables_dir, p),
+        _members(spark, tables_dir, p),
+        profiles.AUDIENCE_CHANNELS,
+        p.view_floor,
+    )
+
+
+def ads_by_consent_job(spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT) -> DataFrame:
+    """Views, watch time and ads per day and channel, by the consent in force on that day."""
+    return consent.views_by_consent(
+        _t(spark, tables_dir, "video_views"), _consent(spark, tables_dir), p.view_floor, p.excluded_consent_url, profiles.AUDIENCE_CHANNELS
+    )
+
+
 # Identity
 
 
@@ -284,6 +321,16 @@ def daily_active_users_approx_job(spark: SparkSession, tables_dir: str) -> DataF
     return sessions.daily_active_users_approx(_t(spark, tables_dir, "screen_views"))
 
 
+def rolling_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users active on each day and in the 7 and 30 days up to it."""
+    return sessions.rolling_active_users(_t(spark, tables_dir, "screen_views"))
+
+
+def signup_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of each sign-up month who are still active in the months after."""
+    return sessions.signup_retention(_t(spark, tables_dir, "account_created"), _t(spark, tables_dir, "screen_views"))
+
+
 def late_screen_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day, screen views ingested later and the largest delay."""
     return sessions.late_screen_views(_t(spark, tables_dir, "screen_views"))

@@ -46,6 +46,8 @@ class AudienceParams:
     describe_columns: tuple[str, ...] = ("total_duration_sec", "started_ads_preroll", "started_ads_midroll")
     refresh_dates: tuple[dt.date, ...] = (dt.date(2024, 9, 1), dt.date(2024, 9, 8), dt.date(2024, 9, 15))
     previous_as_of: dt.date = dt.date(2024, 9, 8)
+    # The return forecast knows viewing up to this day and looks for views from the next day to ``as_of``.
+    forecast_cutoff: dt.date = dt.date(2024, 9, 1)
 
 
 DEFAULT = AudienceParams()
