@@ -154,8 +154,8 @@ def rolling_active_users(screens: DataFrame, windows: Sequence[int] = (1, 7, 30)
     )
     names = [f"users_{n}d" for n in windows]
     gone = {name: F.least(F.date_add("day", n), F.col("next")) for n, name in zip(windows, names, strict=True)}
-    events = {F.col("day"): "came", **{day: name for name, day in gone.items()}}
-    steps = F.array(*[F.struct(day.alias("at"), F.lit(event).alias("event")) for day, event in events.items()])
+    events = {"came": F.col("day"), **gone}
+    steps = F.array(*[F.struct(day.alias("at"), F.lit(event).alias("event")) for event, day in events.items()])
     changes = (
         days.select("market", F.inline(steps))
         .groupBy("market", "at")
