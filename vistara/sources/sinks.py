@@ -81,6 +81,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return [status.getPath().getName() for status in found]
+
+
 POINTER_SCHEMA = "version string, path string, published_at timestamp_ntz"
 
 

@@ -11,6 +11,7 @@ stop resumes from the checkpoint without losing or repeating rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,10 @@ from vistara.operators.engagement import (
 )
 from vistara.operators.sessions import SESSION_KEY, entry_screen_counts
 from vistara.sources.messages import parse_consent_messages
-from vistara.sources.sinks import path_exists, read_snapshot
+from vistara.sources.sinks import path_exists
 from vistara.sources.tables import TABLE_SCHEMAS
-from vistara.streaming.state_tables import batch_writer, compact_changes, read_batches, read_changes, run_until_caught_up
+from vistara.streaming.merged_tables import MergedTable
+from vistara.streaming.state_tables import batch_writer, read_batches, run_until_caught_up
 
 
 def landed_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -131,15 +133,12 @@ def track_latest_consent(
 ):
     """Keep each user's newest usable consent message current and published.
 
-    Every batch is merged into the published table, one row per user. A late
+    A batch writes about as much as it holds, however many users there are. A late
     message older than the held one never replaces it.
     """
-    changes = f"{work_root}/consent_state_changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        usable = usable_messages(parse_consent_messages(batch), after, exclude_url)
-        batch_writer(changes)(newest_consents(usable), batch_id)
-        compact_changes(batch.sparkSession, changes, CONSENT_STATE_SCHEMA, newest_consents)
+        consent_state(work_root).add(usable_messages(parse_consent_messages(batch), after, exclude_url), batch_id)
 
     stream = landed_stream(spark, source, "consent_log", max_files_per_trigger)
     query = _start(stream.writeStream.foreachBatch(write), work_root, "consent_state", available_now)
@@ -156,14 +155,17 @@ CONSENT_STATE_SCHEMA = T.StructType(
         T.StructField("device_platform", T.StringType()),
         T.StructField("ingestion_time", T.TimestampNTZType()),
         T.StructField("seq", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
+def consent_state(work_root: str) -> MergedTable:
+    return MergedTable(f"{work_root}/current_consent", CONSENT_STATE_SCHEMA, newest_consents)
+
+
 def published_consent_state(spark: SparkSession, work_root: str) -> DataFrame:
     """The current state per user, as of the last finished batch."""
-    return read_snapshot(spark, f"{work_root}/consent_state_changes/_compacted").select(*LATEST_CONSENT_COLUMNS)
+    return consent_state(work_root).read(spark).select(*LATEST_CONSENT_COLUMNS)
 
 
 # Session entry screens
@@ -180,13 +182,8 @@ def track_session_entries(
     spark: SparkSession, source: str, work_root: str, *, available_now: bool = True, max_files_per_trigger: int | None = None
 ):
     """Keep each session's first row current as screen views land, late and repeated rows included."""
-    write_batch = batch_writer(f"{work_root}/session_first_rows")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(session_firsts(batch), batch_id)
-
     stream = landed_stream(spark, source, "screen_views", max_files_per_trigger)
-    query = _start(stream.writeStream.foreachBatch(write), work_root, "session_entries", available_now)
+    query = _start(stream.writeStream.foreachBatch(session_state(work_root).add), work_root, "session_entries", available_now)
     if available_now:
         run_until_caught_up(query)
     return query
@@ -194,12 +191,16 @@ def track_session_entries(
 
 SESSION_FIRST_SCHEMA = (
     "installation_id string, session_id string, base_date date, screen_name string, market string, "
-    "ingested_at timestamp_ntz, seq bigint, batch_id bigint"
+    "ingested_at timestamp_ntz, seq bigint"
 )
 
 
+def session_state(work_root: str) -> MergedTable:
+    return MergedTable(f"{work_root}/session_first_rows", SESSION_FIRST_SCHEMA, session_firsts)
+
+
 def current_session_first_rows(spark: SparkSession, work_root: str) -> DataFrame:
-    return session_firsts(read_changes(spark, f"{work_root}/session_first_rows", SESSION_FIRST_SCHEMA))
+    return session_state(work_root).read(spark)
 
 
 def streamed_entry_screens(spark: SparkSession, work_root: str, screen_name: str) -> DataFrame:
@@ -227,11 +228,10 @@ def track_view_partials(
     The catalogue tables join each batch as broadcast dimensions. Windows are
     applied when the sums are read, so one table serves any reference date.
     """
-    write_batch = batch_writer(f"{work_root}/view_day_partials")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         enriched = enrich_views_with_flags(batch, asset_genres, highlights, after)
-        write_batch(daily_view_partials(view_values(enriched, spec), spec), batch_id)
+        view_sums(work_root, spec).add(view_values(enriched, spec), batch_id)
 
     stream = landed_stream(spark, source, "video_views", max_files_per_trigger)
     query = _start(stream.writeStream.foreachBatch(write), work_root, "view_partials", available_now)
@@ -242,11 +242,15 @@ def track_view_partials(
 
 def view_partials_schema(spec: WindowSpec = WindowSpec()) -> T.StructType:
     sums = ", ".join(f"{c} bigint" for c in value_columns(spec))
-    return T.StructType.fromDDL(f"user_id string, entitlement_id string, base_date date, {sums}, batch_id bigint")
+    return T.StructType.fromDDL(f"user_id string, entitlement_id string, base_date date, {sums}")
+
+
+def view_sums(work_root: str, spec: WindowSpec = WindowSpec()) -> MergedTable:
+    return MergedTable(f"{work_root}/view_day_partials", view_partials_schema(spec), partial(daily_view_partials, spec=spec))
 
 
 def current_view_partials(spark: SparkSession, work_root: str, spec: WindowSpec = WindowSpec()) -> DataFrame:
-    return daily_view_partials(read_changes(spark, f"{work_root}/view_day_partials", view_partials_schema(spec)), spec)
+    return view_sums(work_root, spec).read(spark)
 
 
 def streamed_window_metrics(
