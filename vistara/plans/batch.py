@@ -293,6 +293,12 @@ def identity_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_components(_t(spark, tables_dir, "tracker_views"))
 
 
+def person_id_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person ids that vanish month by month, with the ids that replace them."""
+    shared_root(spark)
+    return identity.person_id_changes(_t(spark, tables_dir, "tracker_views"))
+
+
 # Sessions and activity
 
 
