@@ -6,6 +6,7 @@ import random
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, component_id int, n_tokens string"
 
@@ -52,6 +53,33 @@ def test_each_stage_removes_only_what_it_should(spark, folder):
     assert left("personal data") == everything
 
 
+def test_own_columns_keep_their_values(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id IN (1, 2, 46)").withColumn("n_replaced", F.lit("own"))
+    for name in ("toxicity", "personal data"):
+        rows = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
+        assert [(r.score, r.n_replaced) for r in rows] == [("x", "own")] * 3
+
+
+def test_a_stopped_run_goes_on(spark, folder, tmp_path, monkeypatch):
+    ran = []
+
+    def stage(name, fails=False):
+        def work(spark, docs, folder):
+            ran.append(name)
+            if fails:
+                raise RuntimeError("stopped")
+            return docs.filter("doc_id > 2").withColumn("text", F.lit(name))
+
+        return name, work
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one"), stage("two", fails=True)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one"), stage("two")])
+    assert {r.text for r in corpus_pipeline.run(spark, folder, str(tmp_path)).collect()} == {"two"}
+    assert ran == ["one", "two", "two"]
+
+
 def test_a_whole_run_draws_only_kept_documents(spark, folder):
     drawn = {r.doc_id for r in corpus_pipeline.run(spark, folder).select("doc_id").distinct().collect()}
     assert drawn and not drawn & {40, 41, 45, *range(47, 67)}

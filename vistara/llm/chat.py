@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -12,6 +14,11 @@ from vistara.llm.tables import map_batches, stored
 RENDERED = "conv_id long, part long, speaker string, text string, n_turns int, mask array<struct<start:int,end:int>>"
 
 
+def quoted(text: str) -> str:
+    """The text with a backslash inside everything that looks like a part of a turn mark; taking one out of each again restores it."""
+    return re.sub(r"\|(\\*)>", r"|\\\1>", re.sub(r"<(\\*)\|", r"<\\\1|", text))
+
+
 def render(
     turns: list[tuple[str | None, str | None]], speaker: str, context_roles: tuple[str, ...] = ("system",), n_before: int = 0
 ) -> tuple[str, list[tuple[int, int]]]:
@@ -19,7 +26,8 @@ def render(
 
     Others are users with their role as name. Context roles keep their role.
     The spans hold what the assistant says and the mark that ends its turn, but
-    for the first ``n_before`` turns, which only give context.
+    for the first ``n_before`` turns, which only give context. Marks inside a message or a
+    name are quoted, so no text can pass for a turn of its own.
     """
     text, spans = "", []
     parts, length = [], 0
@@ -29,8 +37,8 @@ def render(
         elif role in context_roles:
             head = f"<|{role}|>\n"
         else:
-            head = f"<|user name={role}|>\n" if role else "<|user|>\n"
-        said = f"{content or ''}<|end|>"
+            head = f"<|user name={quoted(role)}|>\n" if role else "<|user|>\n"
+        said = f"{quoted(content or '')}<|end|>"
         if role == speaker and i >= n_before:
             spans.append((length + len(head), length + len(head) + len(said)))
         parts += [head, said, "\n"]
