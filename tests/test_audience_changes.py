@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import table, view
 from vistara.operators import consent, forecast, ml
+from vistara.operators.joins import bounded_broadcast
 from vistara.operators.profiles import AUDIENCE_CHANNELS, audience_sizes
 from vistara.plans import batch, training
 from vistara.plans.params import DEFAULT as P
@@ -128,3 +129,13 @@ def test_history_ends_at_the_cut_off(spark):
 
 def test_training_partitions_follow_from_the_rows():
     assert [ml.training_partitions(n, 100_000) for n in (0, 1_600_000, 1_600_001, 10**9)] == [16, 16, 17, 10_000]
+
+
+def test_only_small_dimensions_are_broadcast(spark):
+    rows = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "i int, text string")
+
+    def hinted(dim):
+        return "ResolvedHint" in dim._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(bounded_broadcast(rows)) and hinted(bounded_broadcast(rows.limit(0)))
+    assert not hinted(bounded_broadcast(rows, max_rows=49)) and not hinted(bounded_broadcast(rows, max_bytes=50_000))

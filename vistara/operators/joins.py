@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is shipped whole to every task. A catalogue
 # of a few hundred thousand assets is far below Spark's broadcast limits.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension in bytes of its values, whatever its rows.
+BROADCAST_BYTE_LIMIT = 256 * 1024**2
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark a dimension for a broadcast join only after checking its size.
 
-    The row count is measured (one small job over the dimension). Above the
+    Rows and bytes are measured (one small job over the dimension). Above either
     limit the dimension is returned unchanged and Spark plans a shuffled
     sort-merge join instead, so a dimension that grows never overwhelms the
     driver or the executors.
     """
-    if dim.count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in dim.columns])))
+    rows, total = dim.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(dim) if rows <= max_rows and total <= max_bytes else dim
 
 
 def salted_left_join(
