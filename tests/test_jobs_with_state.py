@@ -36,6 +36,12 @@ def test_run_log_keeps_earlier_runs(spark, sf0001, scratch):
     assert log.select("run_id").distinct().count() == 2
 
 
+def test_scoring_uses_the_saved_forest(spark, sf0001, scratch):
+    first = training.forest_batch_score_job(spark, sf0001, folder=scratch).orderBy("row_id").collect()
+    assert training.forest_batch_score_job(spark, sf0001, folder=scratch).orderBy("row_id").collect() == first
+    assert ml.read_run_log(spark, ml.run_log_path(scratch)).select("run_id").distinct().count() == 1
+
+
 def test_forest_does_not_depend_on_the_file_layout(spark, sf001):
     rows = ml.test_split_flag(read_table(spark, sf001, "passengers"))
     params = ml.ForestParams(num_trees=10)
