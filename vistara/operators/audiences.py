@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vistara.functions.columns import as_of_date, day_floor
+from vistara.functions.columns import as_of_date, day_floor, month_end
 from vistara.operators.joins import bounded_broadcast
 
 
@@ -78,22 +78,63 @@ def audience_changes(members: DataFrame, states: DataFrame, channels: Sequence[s
     )
 
 
-def show_reach(views: DataFrame, keys: DataFrame, members: DataFrame, channels: Sequence[str], after: dt.date | str) -> DataFrame:
-    """Per show title and channel: how many users watched the show, and how many of them the channel may address.
+def show_viewers(views: DataFrame, keys: DataFrame, after: dt.date | str, *kept: Column) -> DataFrame:
+    """Distinct (user_id, show_title, and any ``kept`` columns of the view) for the views after a floor.
 
-    A view belongs to every title that has its media id or its guide id among its ``keys``; a user counts once
-    per title however many views, keys and e-mail hashes there are. Titles are gathered per key first (a part of the catalogue, broadcast
-    after a size check), so views are matched without being multiplied by repeated keys.
+    A view belongs to every title that has its media id or its guide id among its ``keys``. Titles are gathered
+    per key first (a part of the catalogue, broadcast after a size check), so views are matched without being multiplied by repeated keys.
     """
     titles = bounded_broadcast(keys.filter(F.col("key").isNotNull()).groupBy("key").agg(F.collect_set("show_title").alias("titles")))
-    seen = views.filter((F.col("base_date") > day_floor(after)) & F.col("user_id").isNotNull()).select("user_id", "media_id", "epg_id")
+    seen = views.filter((F.col("base_date") > day_floor(after)) & F.col("user_id").isNotNull()).select("user_id", "media_id", "epg_id", *kept)
+    extra = [c for c in seen.columns if c not in ("user_id", "media_id", "epg_id")]
     for column in ("media_id", "epg_id"):
         seen = seen.join(titles.select(F.col("key").alias(column), F.col("titles").alias(f"_by_{column}")), column, "left")
     none = F.array().cast("array<string>")
     matched = F.array_union(F.coalesce("_by_media_id", none), F.coalesce("_by_epg_id", none))
-    viewers = seen.select("user_id", F.explode(matched).alias("show_title")).distinct()
+    return seen.select("user_id", *extra, F.explode(matched).alias("show_title")).distinct()
+
+
+def show_reach(views: DataFrame, keys: DataFrame, members: DataFrame, channels: Sequence[str], after: dt.date | str) -> DataFrame:
+    """Per show title and channel: how many users watched the show, and how many of them the channel may address.
+
+    A user counts once per title however many views, keys and e-mail hashes there are.
+    """
     allowed = members.groupBy("user_id").agg(*[F.bool_or(ch).alias(ch) for ch in channels])
-    counts = viewers.join(allowed, "user_id", "left").groupBy("show_title").agg(
+    counts = show_viewers(views, keys, after).join(allowed, "user_id", "left").groupBy("show_title").agg(
         F.count(F.lit(1)).alias("viewers"), *[F.count_if(ch).alias(ch) for ch in channels]
     )
     return counts.unpivot(["show_title", "viewers"], list(channels), "channel", "reachable").select("show_title", "channel", "viewers", "reachable")
+
+
+def audience_sketches(
+    views: DataFrame, keys: DataFrame, consents: DataFrame, channels: Sequence[str], after: dt.date | str, lg_k: int = 14
+) -> DataFrame:
+    """A set sketch of each show's monthly viewers whom a channel may address: month, channel, show_title, sketch.
+
+    ``consents`` holds each user's newest flags. Sketches have a fixed size whatever the audience, and can be united, intersected
+    and subtracted later without reading the views again. Below 2^``lg_k`` users they are exact, above it the standard error is about 0.8% at 14.
+    """
+    month = month_end(F.col("base_date")).alias("month")
+    viewers = show_viewers(views, keys, after, month).join(consents.select("user_id", *channels), "user_id")
+    sketches = viewers.groupBy("month", "show_title").agg(*[F.theta_sketch_agg(F.when(F.col(ch), F.col("user_id")), lg_k).alias(ch) for ch in channels])
+    by_channel = F.array(*[F.struct(F.lit(ch).alias("channel"), F.col(ch).alias("sketch")) for ch in channels])
+    return (
+        sketches.select("month", "show_title", F.inline(by_channel))
+        .filter(F.theta_sketch_estimate("sketch") > 0)
+        .select("month", "channel", "show_title", "sketch")
+    )
+
+
+def audience_overlaps(sketches: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated sizes of the audiences of every two shows with one in the same month and channel, of their overlap and of their union."""
+    a, b = (
+        sketches.select("month", "channel", F.col("show_title").alias(f"title_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"
+    )
+    pairs = a.join(b, ["month", "channel"]).filter(F.col("title_a") < F.col("title_b"))
+    sizes = {
+        "audience_a": F.col("sketch_a"),
+        "audience_b": F.col("sketch_b"),
+        "in_both": F.theta_intersection("sketch_a", "sketch_b"),
+        "in_either": F.theta_union("sketch_a", "sketch_b", lg_k),
+    }
+    return pairs.select("month", "channel", "title_a", "title_b", *[F.theta_sketch_estimate(s).cast("double").alias(n) for n, s in sizes.items()])

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vistara.operators import audiences, catalog, consent, engagement, identity, profiles, quality, sessions, views
+from vistara.operators import audiences, catalog, consent, engagement, identity, profiles, quality, related, sessions, views
 from vistara.plans.params import DEFAULT, AudienceParams
-from vistara.plans.workspace import shared_root
+from vistara.plans.workspace import run_folder, shared_root
 from vistara.sources.messages import parse_consent_messages
-from vistara.sources.sinks import publish_snapshot
+from vistara.sources.sinks import create_table_as, publish_snapshot
 from vistara.sources.tables import SOURCE_TABLES, read_table
 
 
@@ -216,6 +216,25 @@ def show_audience_reach_job(spark: SparkSession, tables_dir: str, p: AudiencePar
     )
 
 
+def show_audience_overlap_job(
+    spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT, *, folder: str | None = None
+) -> DataFrame:
+    """Estimated overlap of the addressable audiences of every two highlight shows, per month and channel.
+
+    The audiences are stored once as sketches under ``folder``, where other combinations can be read from them.
+    """
+    path = f"{run_folder(spark, 'audience_sketches', folder)}/sketches"
+    sketches = audiences.audience_sketches(
+        _t(spark, tables_dir, "video_views"),
+        highlight_keys_job(spark, tables_dir, p),
+        latest_consent_job(spark, tables_dir, p),
+        profiles.AUDIENCE_CHANNELS,
+        p.view_floor,
+    )
+    create_table_as(sketches, path)
+    return audiences.audience_overlaps(spark.read.schema(sketches.schema).parquet(path))
+
+
 def ads_by_consent_job(spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT) -> DataFrame:
     """Views, watch time and ads per day and channel, by the consent in force on that day."""
     return consent.views_by_consent(
@@ -362,6 +381,11 @@ def views_factsheet_reconcile_job(spark: SparkSession, tables_dir: str, p: Audie
     )
 
 
+def also_watched_job(spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT) -> DataFrame:
+    """The assets whose viewers overlap most with those of each asset."""
+    return related.related_assets(_t(spark, tables_dir, "video_views"), p.related_assets)
+
+
 def watch_time_percentiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate duration percentiles per device platform."""
     return views.watch_time_percentiles_approx(_t(spark, tables_dir, "video_views"))

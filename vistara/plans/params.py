@@ -48,6 +48,13 @@ class AudienceParams:
     previous_as_of: dt.date = dt.date(2024, 9, 8)
     # The return forecast knows viewing up to this day and looks for views from the next day to ``as_of``.
     forecast_cutoff: dt.date = dt.date(2024, 9, 1)
+    related_assets: int = 10
+    segments: int = 8
+    segment_window_days: int = 30
+    # Trees and depth of the forests to compare; of equally good ones the first is taken.
+    forest_settings: tuple[tuple[int, int], ...] = ((20, 5), (20, 10), (100, 5), (100, 10))
+    # A user whose newest consent message refuses both of these asks to be erased.
+    erasure_flags: tuple[str, ...] = ("braze", "hightouch")
 
 
 DEFAULT = AudienceParams()

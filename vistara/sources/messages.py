@@ -83,3 +83,8 @@ def parse_account_records(records: DataFrame) -> DataFrame:
         F.trim(F.col("r.account_id")).alias("user_id"),
         F.col("r.account.email_hash").alias("email_hash"),
     )
+
+
+def message_field(text: Column, name: str) -> Column:
+    """One text field of a JSON message; NULL when the text is no single object, or the field is missing or null."""
+    return _only_object(text, T.StructType([T.StructField(name, T.StringType())]))[name]
