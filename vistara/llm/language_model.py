@@ -78,7 +78,7 @@ class Vocabulary:
     @cached_property
     def symbols(self) -> np.ndarray:
         """The network's symbol for each common word."""
-        return np.array([i if i < self.own else self.own + ending(w) for i, (w, _) in enumerate(self.common)], np.int64)
+        return np.array([i if i < self.own else self.own + ending(w) for i, (w, _) in enumerate(self.common)], np.int32)
 
     @cached_property
     def base_logs(self) -> np.ndarray:
@@ -108,7 +108,7 @@ class Vocabulary:
     def encode(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, dict[bytes, int]]:
         """The network's symbols for a text, the places of its common words in the list, and how often it holds each other word."""
         words = text_words(text)
-        places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
         symbols = self.symbols[places]
         rare = np.flatnonzero(places < 0).tolist()
         others = [words[i] for i in rare]

@@ -125,7 +125,7 @@ class Network:
         squared slopes, which make the steps of often moved parameters smaller.
         """
         h, v = self.hidden, self.views
-        joined = np.concatenate([np.zeros(0, np.int64), *texts])
+        joined = np.concatenate([np.zeros(0, np.int32), *texts])
         sizes = np.diff(np.linspace(0, len(joined), lanes + 1).astype(np.int64))
         for _, given, symbols, inside, state in _windows(joined, np.sort(sizes)[::-1], steps, h):
             after, before, gates, held, new = self._window(given, state.T)
@@ -169,15 +169,15 @@ class Network:
         lengths = np.array([len(text) for text in texts], np.int64)
         dealt = _deal(lengths, lanes)
         order = [i for lane in dealt for i in lane]
-        joined = np.concatenate([np.zeros(0, np.int64), *[texts[i] for i in order]])
-        logs = np.zeros(len(joined))
+        joined = np.concatenate([np.zeros(0, np.int32), *[texts[i] for i in order]])
+        logs = np.zeros(len(joined), np.float32)
         for at, given, symbols, inside, state in _windows(joined, np.array([lengths[lane].sum() for lane in dealt], np.int64), steps, self.hidden):
             after = self._window(given, state.T)[0]
             state[:] = after[-1].T
             logs[at[inside]] = self._outputs(_rows(after)[inside.ravel()], symbols[inside])[0]
         sums = np.zeros(len(texts))
         if len(texts):
-            sums[order] = np.add.reduceat(logs, np.cumsum(lengths[order]) - lengths[order])
+            sums[order] = np.add.reduceat(logs, np.cumsum(lengths[order]) - lengths[order], dtype=np.float64)
         return sums
 
 
