@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.rows import table, view
@@ -142,6 +143,15 @@ def test_search_judges_forests_on_rows_they_did_not_learn_from(spark, sf001):
     assert found.best == max(range(2), key=lambda i: found.settings[i][2])
 
 
+def test_keeping_the_node_of_each_row_grows_the_same_forest(spark, sf0001):
+    train = ml.test_split_flag(read_table(spark, sf0001, "passengers")).filter(~F.col("is_test"))
+    *preparation, forest = ml.search_forest(train, [(5, 8)], folds=2).model.stages
+    rows = PipelineModel(preparation).transform(ml._spread(train, "row_id", ml.training_partitions(train.count(), 100_000)))
+    plain = RandomForestClassifier(labelCol="survived", numTrees=5, maxDepth=8, seed=42, cacheNodeIds=False).fit(rows)
+    assert forest.getCacheNodeIds()
+    assert [t.toDebugString.split("\n")[1:] for t in forest.trees] == [t.toDebugString.split("\n")[1:] for t in plain.trees]
+
+
 def test_search_records_every_setting_and_saves_the_best_model(spark, sf0001, scratch):
     rows = training.forest_parameter_search_job(spark, sf0001, folder=scratch).collect()
     log = ml.read_run_log(spark, ml.run_log_path(scratch)).collect()
