@@ -208,6 +208,21 @@ def test_salted_stitching_equals_plain_stitching(spark, odd):
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
 
+def test_device_with_few_events_but_many_users_is_spread(spark):
+    # A made-up shop device: 60 users with one event each yield 3,600 rows.
+    tracker = table(spark, "tracker_views", [tv("DE", f"u{i}", "shop", T(2024, 5, 1 + i % 28)) for i in range(60)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        stitched = identity.stitch_identity(tracker, identity.device_user_map(tracker), hot_device_rows=100)
+        per_task = [r["count"] for r in stitched.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(per_task) == 3_600 and max(per_task) <= 1_800
+
+
 def test_exact_quartiles_over_many_slices(spark):
     rng = random.Random(4)
     rows = [(rng.choice([None, 0.0, float(rng.randint(-50, 50)), rng.gauss(0, 1e6)]), None, rng.randint(0, 2)) for _ in range(3001)]
