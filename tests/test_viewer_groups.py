@@ -17,7 +17,7 @@ from vistara.functions.columns import month_end
 from vistara.operators import ml, segments
 from vistara.operators.audiences import audience_overlaps
 from vistara.operators.profiles import AUDIENCE_CHANNELS
-from vistara.operators.related import related_assets
+from vistara.operators.related import pairs_watched, related_assets
 from vistara.plans import batch, erasure, training
 from vistara.plans.params import DEFAULT as P
 from vistara.sources.sinks import read_snapshot
@@ -34,6 +34,15 @@ def test_blocks_of_a_long_list_miss_no_pair(spark):
     assert (whole[0].related_asset_id, whole[0].common_viewers, whole[0].similarity) == ("A1", 2, 2 / 3)
 
 
+def test_a_user_who_watched_everything_is_shared_out_in_small_cells(spark):
+    views = table(spark, "video_views", [view(asset_id=f"A{a}") for a in range(400)])
+    watched = views.select("user_id", "asset_id")
+    assets = watched.select("asset_id", F.lit(1).alias("viewers"), F.substring("asset_id", 2, 9).cast("bigint").alias("asset"))
+    pairs = pairs_watched(watched, assets, 5_000)
+    formed = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(formed) == 400 * 399 // 2 and max(formed) <= 2 * 5_000
+
+
 @SAMPLES
 def test_overlaps_of_small_audiences_are_exact(spark, data_dir, sample):
     folder = f"{data_dir}/{sample}"

@@ -383,6 +383,7 @@ def views_factsheet_reconcile_job(spark: SparkSession, tables_dir: str, p: Audie
 
 def also_watched_job(spark: SparkSession, tables_dir: str, p: AudienceParams = DEFAULT) -> DataFrame:
     """The assets whose viewers overlap most with those of each asset."""
+    shared_root(spark)
     return related.related_assets(_t(spark, tables_dir, "video_views"), p.related_assets)
 
 
